@@ -281,3 +281,93 @@ def report_manifest(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     act = wl.activity_requests(t.report_requests, t.container_states)
     return wl.report_manifest(_windows(t), act, t.instance_states)
+
+
+# Multi-report jobs and models -------------------------------------------
+
+def fleet_health_digest(spark: SparkSession, root: str) -> DataFrame:
+    from fleetlens.plans.digest import fleet_health_digest as digest
+
+    t = _t(spark, root)
+    return digest(t.log_switches, t.backup_jobs, t.job_runs, t.session_samples, t.storage_files)
+
+
+def workload_forecast(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    from fleetlens.operators.forecast import workload_forecast as fc
+
+    t = _t(spark, root)
+    return fc(t.sql_stat_deltas, t.snapshots, t.log_switches, days)
+
+
+def redo_rate_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    from fleetlens.operators.forecast import redo_rate_anomalies as ra
+
+    return ra(_t(spark, root).log_switches)
+
+
+def _work_dir(spark: SparkSession, name: str, root: str) -> str:
+    from fleetlens.streaming.jobs import default_state_dir
+
+    return default_state_dir(spark, name, root)
+
+
+def report_request_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write every requested report document under ``out_dir`` (default: a
+    folder under the session's checkpoint folder) and return the per-request
+    outcome."""
+    from fleetlens.plans.report_batch import report_request_batch as run
+
+    t = _t(spark, root)
+    out = out_dir or _work_dir(spark, "report_documents", root)
+    return run(t.report_requests, t.container_states, t.snapshots, t.sql_stat_deltas,
+               t.session_samples, t.instance_states, out)
+
+
+def telemetry_ingest(spark: SparkSession, root: str, store_dir: str | None = None,
+                     batch_id: str = "batch", fmt: str = "parquet") -> DataFrame:
+    """Ingest the tables under ``root`` as one export batch into stores."""
+    from fleetlens.sources.ingest import telemetry_ingest as ingest
+
+    return ingest(spark, root, store_dir or _work_dir(spark, "stores", root), batch_id, fmt)
+
+
+def history_upsert(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the archived-log exports, one batch per export day, into the
+    kept history and return its current rows."""
+    from pyspark.sql import functions as F
+
+    from fleetlens.sources.history import HistoryStore
+
+    store = HistoryStore(store_dir or _work_dir(spark, "archived_logs_history", root), "archived_logs")
+    store.merge_by(_t(spark, root).archived_logs, F.date_format("collected_at", "yyyyMMdd"))
+    return store.current(spark)
+
+
+def archive_rate_stream(spark: SparkSession, root: str) -> DataFrame:
+    from fleetlens.streaming.jobs import archive_rate_stream as run
+
+    return run(spark, root)
+
+
+def standby_lag_stream(spark: SparkSession, root: str) -> DataFrame:
+    from fleetlens.streaming.jobs import standby_lag_stream as run
+
+    return run(spark, root)
+
+
+def capture_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
+    from fleetlens.streaming.jobs import capture_refresh_stream as run
+
+    return run(spark, root)
+
+
+def job_failure_stream(spark: SparkSession, root: str) -> DataFrame:
+    from fleetlens.streaming.jobs import job_failure_stream as run
+
+    return run(spark, root)
+
+
+def logon_rate_stream(spark: SparkSession, root: str) -> DataFrame:
+    from fleetlens.streaming.jobs import logon_rate_stream as run
+
+    return run(spark, root)

@@ -1,0 +1 @@
+"""Multi-report jobs: report documents and the fleet digest."""
