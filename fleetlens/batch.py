@@ -278,9 +278,13 @@ def advisor_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Document list of every request. The resolved requests (a few rows
+    per request) feed eight branches, so they are materialized once."""
+    from fleetlens.functions.checkpoint import cut_lineage
+
     t = _t(spark, root)
-    act = wl.activity_requests(t.report_requests, t.container_states)
-    return wl.report_manifest(_windows(t), act, t.instance_states)
+    act = cut_lineage(wl.activity_requests(t.report_requests, t.container_states))
+    return wl.report_manifest(cut_lineage(_windows(t)), act, t.instance_states)
 
 
 # Multi-report jobs and models -------------------------------------------

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.checkpoint import cut_lineage
 from fleetlens.operators import workload as wl
 
 
@@ -89,9 +90,13 @@ def report_request_batch(requests: DataFrame, containers: DataFrame, snapshots:
                          deltas: DataFrame, samples: DataFrame, instances: DataFrame,
                          out_dir: str) -> DataFrame:
     """Run every request; one row per request with its status and the number
-    of documents written (0 unless it resolved)."""
-    windows = wl.resolve_requests(requests, containers, snapshots)
-    act = wl.activity_requests(requests, containers)
+    of documents written (0 unless it resolved).
+
+    The resolved requests (a few rows per request) feed every report kind,
+    so they are materialized once with a reliable checkpoint.
+    """
+    windows = cut_lineage(wl.resolve_requests(requests, containers, snapshots))
+    act = cut_lineage(wl.activity_requests(requests, containers))
     manifest = wl.report_manifest(windows, act, instances)
     reqs = requests.select("request_id", "kind", "db", "fmt")
     docs = manifest.join(reqs, "request_id")

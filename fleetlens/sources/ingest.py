@@ -8,7 +8,9 @@ values as text, or the file's own typed columns for Parquet), then:
   value does not convert, or whose promised column is NULL, goes to the
   quarantine with the table name, the reason and its raw text;
 * exact repeats among the good rows are kept once;
-* good rows are written to ``<store>/<table>`` partitioned by batch, database
+* good rows are written to ``<store>/<table>`` partitioned by batch and day
+  (capture or event date), sorted by database inside each file so Parquet
+  row-group statistics prune by database without a directory per database
   and day. Writing uses dynamic partition overwrite, so ingesting the same
   batch again rewrites the same partitions and adds nothing.
 """
@@ -16,8 +18,9 @@ values as text, or the file's own typed columns for Parquet), then:
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -31,12 +34,14 @@ def _raw(spark: SparkSession, root: str, table: str, fmt: str) -> DataFrame:
     if fmt == "parquet":
         df = spark.read.parquet(path)
         present = set(df.columns)
-        return df.select(*[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast("string").alias(f.name)
-            for f in schema.fields
-        ]).withColumn("_typed", F.struct(*[
-            (F.col(f.name) if f.name in present else F.lit(None)).alias(f.name) for f in schema.fields
-        ]))
+
+        def src(name: str) -> Column:
+            return F.col(name) if name in present else F.lit(None)
+
+        return df.select(
+            *[src(f.name).cast("string").alias(f.name) for f in schema.fields],
+            F.struct(*[src(f.name).alias(f.name) for f in schema.fields]).alias("_typed"),
+        )
     text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
     if fmt == "json":
         df = spark.read.schema(text).json(path)
@@ -47,8 +52,12 @@ def _raw(spark: SparkSession, root: str, table: str, fmt: str) -> DataFrame:
     return df.withColumn("_typed", F.lit(None))
 
 
+# Characters that count as white space when deciding that a value is blank.
+BLANKS = " \t\n\r\x0b\x0c"
+
+
 def _blank_to_null(c: Column) -> Column:
-    return F.when(~c.rlike(r"^\s*$"), c)
+    return F.when(F.trim(c, F.lit(BLANKS)) != "", c)
 
 
 def validate(raw: DataFrame, table: str) -> DataFrame:
@@ -83,39 +92,54 @@ def validate(raw: DataFrame, table: str) -> DataFrame:
 
 def ingest_table(
     spark: SparkSession, batch_dir: str, store_dir: str, table: str, batch_id: str, fmt: str = "parquet"
-) -> DataFrame:
-    """Ingest one table of a batch; returns its one-row figures (lazy over
-    the written store and quarantine)."""
+) -> dict[str, int]:
+    """Ingest one table of a batch; returns its figures.
+
+    The figures are gathered with ``observe`` while the store is written, so
+    the batch is validated in the pass that writes it; the quarantine is
+    written only when bad rows were seen. Writes are
+    rebalanced on the day: adaptive execution merges small partitions and
+    splits a hot day across tasks.
+    """
     checked = validate(_raw(spark, batch_dir, table, fmt), table)
     names = [f.name for f in TABLES[table].fields]
-    good = checked.filter(F.col("_reason").isNull()).select(*names).dropDuplicates()
+    seen, kept = Observation(f"{table}_seen"), Observation(f"{table}_kept")
+    good = (
+        checked.observe(
+            seen, F.count(F.lit(1)).alias("n"), F.count_if(F.col("_reason").isNotNull()).alias("bad")
+        )
+        .filter(F.col("_reason").isNull()).select(*names)
+        .dropDuplicates()
+        .observe(kept, F.count(F.lit(1)).alias("n"))
+    )
     bad = checked.filter(F.col("_reason").isNotNull()).select(
         F.lit(table).alias("table_name"), F.col("_reason").alias("reason"), F.col("_raw").alias("raw_text")
     )
     tcol = PARTITION_TIME[table]
-    day = F.to_date(F.col(tcol)) if TABLES[table][tcol].dataType.typeName() == "timestamp_ntz" else F.lit(None).cast("date")
+    is_time = TABLES[table][tcol].dataType.typeName() == "timestamp_ntz"
+    day = F.to_date(F.col(tcol)) if is_time else F.lit(None).cast("date")
     store = os.path.join(store_dir, table)
     quarantine = os.path.join(store_dir, "_quarantine", table)
     (good.withColumn("batch_id", F.lit(batch_id)).withColumn("day", day)
+         .hint("rebalance", "day")
+         .sortWithinPartitions("day", "db")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "db", "day").parquet(store))
-    (bad.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(quarantine))
-    counts = checked.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined"),
-    )
-    written = spark.read.parquet(store).filter(F.col("batch_id") == batch_id).agg(
-        F.count(F.lit(1)).alias("rows_written")
-    )
-    return counts.crossJoin(written).select(
-        F.lit(table).alias("table_name"),
-        "rows_read",
-        F.col("rows_quarantined").cast("long").alias("rows_quarantined"),
-        (F.col("rows_read") - F.col("rows_quarantined") - F.col("rows_written")).alias("rows_duplicate"),
-        "rows_written",
-    )
+         .partitionBy("batch_id", "day").parquet(store))
+    n_read, n_bad, n_kept = seen.get["n"], seen.get["bad"], kept.get["n"]
+    if n_bad:
+        (bad.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id").parquet(quarantine))
+    return {
+        "table_name": table,
+        "rows_read": n_read,
+        "rows_quarantined": n_bad,
+        "rows_duplicate": n_read - n_bad - n_kept,
+        "rows_written": n_kept,
+    }
+
+
+FIGURES = "table_name string, rows_read long, rows_quarantined long, rows_duplicate long, rows_written long"
 
 
 def telemetry_ingest(
@@ -125,12 +149,14 @@ def telemetry_ingest(
     batch_id: str | None = None,
     fmt: str = "parquet",
     tables: list[str] | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
     """Ingest every telemetry table of one export batch; one row of figures
-    per table."""
+    per table (twelve small rows, built on the driver from the observed
+    counts). Tables are submitted as concurrent Spark jobs so their fixed
+    costs overlap."""
     batch_id = batch_id or os.path.basename(os.path.normpath(batch_dir))
-    out = None
-    for table in tables or list(TABLES):
-        figures = ingest_table(spark, batch_dir, store_dir, table, batch_id, fmt)
-        out = figures if out is None else out.unionByName(figures)
-    return out
+    names = tables or list(TABLES)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = list(pool.map(lambda t: ingest_table(spark, batch_dir, store_dir, t, batch_id, fmt), names))
+    return spark.createDataFrame([tuple(r.values()) for r in rows], FIGURES)
