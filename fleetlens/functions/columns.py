@@ -104,3 +104,21 @@ def current_copies(
     newest = df.groupBy(*key).agg(F.max(version).alias(version))
     rows = df if where is None else df.filter(where)
     return rows.join(newest, [*key, version], "left_semi").dropDuplicates(key)
+
+
+def with_totals(
+    df: DataFrame, base: Sequence[str], keys: Sequence[str], measures: dict[str, Column]
+) -> DataFrame:
+    """Detail rows per ``base + keys`` plus one total row per ``base``,
+    flagged ``is_total``, in one grouping-sets aggregate.
+
+    ``base`` stays in every grouping set, so empty input gives no rows and
+    each total belongs to exactly one capture.
+    """
+    base, keys = list(base), list(keys)
+    aggs = [m.alias(name) for name, m in measures.items()]
+    if keys:
+        g = df.groupingSets([[*base, *keys], base], *base, *keys).agg(*aggs, F.grouping_id().alias("_gid"))
+    else:
+        g = df.groupBy(*base).agg(*aggs, F.lit(1).alias("_gid"))
+    return g.withColumn("is_total", F.col("_gid") != 0).drop("_gid")

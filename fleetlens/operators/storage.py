@@ -201,3 +201,58 @@ def tablespace_growth_forecast(files: DataFrame, epoch: str = GROWTH_EPOCH) -> D
         .when(slope > 0, (max_mb - last_used) / slope)
         .alias("days_to_full"),
     )
+
+
+# File systems that hold no database files: memory and optical mounts.
+IGNORED_FILESYSTEMS = r"tmpfs|cdrom"
+
+
+def filesystem_usage(mounts: DataFrame, threshold: int = 80) -> DataFrame:
+    """Mount points per host and capture with an alert at or above
+    ``threshold`` percent, except memory and optical file systems."""
+    ignored = F.col("filesystem").rlike(IGNORED_FILESYSTEMS) | F.col("mount_point").rlike(IGNORED_FILESYSTEMS)
+    return mounts.select(
+        "db", "captured_at", "host_name", "filesystem", "mount_point", "size_bytes", "used_bytes",
+        "avail_bytes", "use_pct",
+        ((F.col("use_pct") >= threshold) & ~F.coalesce(ignored, F.lit(False))).alias("is_alert"),
+    ).dropDuplicates(["db", "captured_at", "host_name", "mount_point"])
+
+
+def diskgroup_usage(disk_groups: DataFrame) -> DataFrame:
+    """Disk group sizes per capture with used MB and percent used, plus a
+    total row per capture (percent NULL when the total is 0)."""
+    from fleetlens.functions.columns import with_totals
+
+    g = disk_groups.dropDuplicates(["db", "captured_at", "name"])
+    detail = g.select(
+        "db", "captured_at", "name", "sector_size", "block_size", "allocation_unit_size", "state", "type",
+        "total_mb", "free_mb",
+    )
+    totals = with_totals(
+        detail, ["db", "captured_at"], ["name"],
+        {"total_mb": F.sum("total_mb"), "free_mb": F.sum("free_mb")},
+    )
+    attrs = detail.select("db", "captured_at", "name", "sector_size", "block_size", "allocation_unit_size",
+                          "state", "type")
+    out = totals.join(attrs, ["db", "captured_at", "name"], "left")
+    return out.select(
+        "db", "captured_at", "name", "sector_size", "block_size", "allocation_unit_size", "state", "type",
+        "total_mb", "free_mb", (F.col("total_mb") - F.col("free_mb")).alias("used_mb"),
+        round_ratio((F.col("total_mb") - F.col("free_mb")) * F.lit(100), "total_mb").alias("pct_used"),
+        "is_total",
+    )
+
+
+def control_file_locations(control_files: DataFrame) -> DataFrame:
+    """Control file paths per database capture."""
+    return control_files.select("db", "captured_at", "name").distinct()
+
+
+def redo_log_layout(redo_groups: DataFrame, redo_members: DataFrame) -> DataFrame:
+    """One row per online redo log member with its thread, group, archived
+    flag, status and size in MB."""
+    k = ["db", "captured_at", "group_no"]
+    return redo_groups.dropDuplicates(k).join(redo_members.dropDuplicates([*k, "member"]), k).select(
+        "db", "captured_at", "thread_no", "group_no", "member", "archived", "status",
+        round_ratio("bytes", F.lit(MB)).alias("size_mb"),
+    )
