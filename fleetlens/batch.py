@@ -175,16 +175,12 @@ def plan_history(spark: SparkSession, root: str, sql_ids: list[str] | None = Non
     """Plan history of ``sql_ids``; without a list, of every statement in
     the history (the ids come from the table itself)."""
     t = _t(spark, root)
-    deltas = t.sql_stat_deltas
-    ids = sql_ids if sql_ids is not None else deltas.select("sql_id")
-    return statements.plan_history(deltas, t.snapshots, ids)
+    return statements.plan_history(t.sql_stat_deltas, t.snapshots, sql_ids)
 
 
 def plan_lookup(spark: SparkSession, root: str, sql_ids: list[str] | None = None, as_of: str = AS_OF) -> DataFrame:
     t = _t(spark, root)
-    cursors = t.sql_cursors
-    ids = sql_ids if sql_ids is not None else cursors.select("sql_id")
-    return statements.plan_lookup(ids, cursors, t.sql_stat_deltas, as_of)
+    return statements.plan_lookup(sql_ids, t.sql_cursors, t.sql_stat_deltas, as_of)
 
 
 def plan_regressions(spark: SparkSession, root: str) -> DataFrame:

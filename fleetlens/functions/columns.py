@@ -63,11 +63,18 @@ def hour_start(ts: Column | str) -> Column:
 def dedup(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep one row of each group of copies.
 
-    ``key`` must identify a row, i.e. rows equal on it are exact copies; then
-    this equals ``distinct()`` while hashing only the key columns. Callers
+    ``key`` identifies a row: rows equal on it are exact copies, so removing
+    repeated whole rows is the same as keeping one row per key. The whole-row
+    ``distinct()`` is used because it plans as a hash aggregate with
+    map-side partial de-duplication; ``dropDuplicates(key)`` would carry the
+    other columns through ``first()`` buffers, which for strings forces a
+    sort-based aggregate with a sort on both sides of the shuffle. Callers
     filter and project first so the shuffle carries only what they need.
     """
-    return df.dropDuplicates(list(key))
+    missing = set(key) - set(df.columns)
+    if missing:
+        raise ValueError(f"row key columns missing from projection: {sorted(missing)}")
+    return df.distinct()
 
 
 def latest_copy(df: DataFrame, key: Iterable[str], order: Sequence[Column]) -> DataFrame:
@@ -103,7 +110,7 @@ def current_copies(
     key = list(key)
     newest = df.groupBy(*key).agg(F.max(version).alias(version))
     rows = df if where is None else df.filter(where)
-    return rows.join(newest, [*key, version], "left_semi").dropDuplicates(key)
+    return rows.join(newest, [*key, version], "left_semi").distinct()
 
 
 def with_totals(

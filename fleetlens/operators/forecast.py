@@ -38,7 +38,7 @@ def hourly_switches(switches: DataFrame, by_instance: bool = False) -> DataFrame
     keys = ["db", "inst_id"] if by_instance else ["db"]
     s = switches.filter(F.col("thread_no") == F.col("inst_id")).select(
         "db", "inst_id", "thread_no", "sequence_no", "first_time"
-    ).dropDuplicates(["db", "inst_id", "thread_no", "sequence_no"])
+    ).distinct()
     return s.groupBy(*keys, hour_start("first_time").alias("hour")).agg(F.count(F.lit(1)).cast("double").alias("y"))
 
 

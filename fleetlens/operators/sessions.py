@@ -94,7 +94,7 @@ def top_cpu_sessions(samples: DataFrame, n: int = 15) -> DataFrame:
         "module", "osuser", "machine", "status", "cpu_used_centis",
         "last_call_et", "logon_time",
     )
-    rows = cand.repartition(*CAPTURE).dropDuplicates(SESSION_KEY)
+    rows = cand.repartition(*CAPTURE).distinct()
     w = Window.partitionBy(*CAPTURE).orderBy(
         F.col("cpu_used_centis").desc(), "sid", "serial_no"
     )

@@ -23,20 +23,25 @@ def snapshot_starts(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _id_filter(df: DataFrame, sql_ids: Sequence[str] | DataFrame) -> DataFrame:
+def _id_filter(df: DataFrame, sql_ids: Sequence[str] | DataFrame | None) -> DataFrame:
+    """Rows of the given statements: a list (empty matches nothing), a
+    DataFrame with ``sql_id`` (semi join), or None for every statement."""
+    if sql_ids is None:
+        return df
     if isinstance(sql_ids, DataFrame):
         return df.join(sql_ids.select("sql_id").distinct(), ["sql_id"], "left_semi")
     return df.filter(F.col("sql_id").isin(list(sql_ids))) if sql_ids else df.limit(0)
 
 
 def plan_history(
-    deltas: DataFrame, snapshots: DataFrame, sql_ids: Sequence[str] | DataFrame
+    deltas: DataFrame, snapshots: DataFrame, sql_ids: Sequence[str] | DataFrame | None
 ) -> DataFrame:
     """Per snapshot, instance and plan of the given statements: executions,
     rows, and seconds and buffer gets per execution.
 
-    ``sql_ids`` is a list (an empty list matches nothing) or a DataFrame with
-    a ``sql_id`` column, so thousands of statements resolve in one semi join.
+    ``sql_ids`` is a list (an empty list matches nothing), a DataFrame with
+    a ``sql_id`` column, so thousands of statements resolve in one semi join,
+    or None for every statement.
     """
     rows = dedup(
         _id_filter(deltas.filter(F.col("executions_delta") > 0), sql_ids).select(
@@ -263,7 +268,7 @@ def heavy_hitter_statements(samples: DataFrame, share: float = 0.05) -> DataFram
 
 
 def plan_lookup(
-    sql_ids: Sequence[str] | DataFrame,
+    sql_ids: Sequence[str] | DataFrame | None,
     cursors: DataFrame,
     deltas: DataFrame,
     as_of: str = DEFAULT_AS_OF,

@@ -132,9 +132,7 @@ def window_deltas(windows: DataFrame, deltas: DataFrame, extra: list[str | Colum
         *DELTA_KEY, "executions_delta", "rows_processed_delta", "elapsed_time_delta",
         "cpu_time_delta", "buffer_gets_delta",
     )
-    return ids.join(rows, ["db", "dbid", "snap_id"]).dropDuplicates(
-        ["request_id", "period", *DELTA_KEY]
-    )
+    return ids.join(rows, ["db", "dbid", "snap_id"]).distinct()
 
 
 def _measures() -> list[Column]:
@@ -300,7 +298,7 @@ def _activity_rows(act: DataFrame, samples: DataFrame) -> DataFrame:
         & (F.col("captured_at") < F.col("end_time"))
         & _in_list("inst_a")
     )
-    return j.dropDuplicates(["request_id", *ROW_KEYS["session_samples"]])
+    return j.distinct()
 
 
 def activity_report(act: DataFrame, samples: DataFrame) -> DataFrame:

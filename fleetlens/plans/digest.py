@@ -43,9 +43,9 @@ def fleet_health_digest(switches: DataFrame, backups: DataFrame, runs: DataFrame
             "blocked_samples"
         )
     )
-    perm = files.filter((F.col("file_type") == "DATA") & F.col("contents").isin("PERMANENT", "UNDO")).dropDuplicates(
-        ["db", "captured_at", "con_id", "file_type", "file_id"]
-    )
+    perm = files.filter((F.col("file_type") == "DATA") & F.col("contents").isin("PERMANENT", "UNDO")).select(
+        "db", "captured_at", "con_id", "file_type", "file_id", "tablespace_name", "bytes", "free_bytes"
+    ).distinct()
     ts = perm.groupBy("db", "captured_at", "con_id", "tablespace_name").agg(
         F.sum("bytes").alias("b"), F.sum(F.coalesce(F.col("free_bytes"), F.lit(0))).alias("f")
     ).withColumn("pct", round_ratio((F.col("b") - F.col("f")) * F.lit(100), "b"))
