@@ -41,3 +41,38 @@ class Telemetry:
         if name in TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def load_telemetry(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read exported rows of one table with its declared schema.
+
+    ``fmt`` is ``parquet``, ``json`` (JSON lines) or ``csv`` (pipe-separated
+    text with a header). Blank strings become NULL; rows of a history table
+    exported more than once keep only their newest copy (by natural key and
+    ``collected_at``). Unparsable values become NULL here; use
+    ``sources.ingest`` to quarantine such rows instead.
+    """
+    from pyspark.sql import functions as F
+
+    from fleetlens.functions.columns import current_copies
+    from fleetlens.sources.schemas import HISTORY_KEYS
+
+    schema = TABLES[table]
+    reader = spark.read.schema(schema)
+    if fmt == "parquet":
+        df = reader.parquet(path)
+    elif fmt == "json":
+        df = reader.json(path)
+    elif fmt in ("csv", "psv", "text"):
+        df = reader.option("header", True).option("sep", "|").csv(path)
+    else:
+        raise ValueError(f"unknown format {fmt}")
+    blanks = " \t\n\r\x0b\x0c"
+    df = df.select(*[
+        F.when(F.trim(F.col(f.name), F.lit(blanks)) != "", F.col(f.name)).alias(f.name)
+        if f.dataType.typeName() == "string" else F.col(f.name)
+        for f in schema.fields
+    ])
+    if table in HISTORY_KEYS and "collected_at" in schema.fieldNames():
+        return current_copies(df, HISTORY_KEYS[table], "collected_at")
+    return df

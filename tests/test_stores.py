@@ -126,3 +126,19 @@ def test_report_documents_written_once_per_entry(spark, scratch_dir):
     for d, _, fs in os.walk(out_dir):
         files2 += [os.path.join(d, f) for f in fs]
     assert sorted(files2) == sorted(files)
+
+
+def test_load_telemetry_blanks_and_history_copies(spark, scratch_dir):
+    from fleetlens.sources.telemetry import load_telemetry
+
+    path = os.path.join(scratch_dir, "logs.psv")
+    # Made-up pipe-separated export with a blank name and a log exported twice.
+    with open(path, "w") as f:
+        f.write("db|dest_id|thread_no|sequence_no|name|applied|archived|completion_time|collected_at\n")
+        f.write("D|2|1|5| |NO|YES|2024-03-05 10:00:00|2024-03-05 11:00:00\n")
+        f.write("D|2|1|5|arch_5|YES|YES|2024-03-05 10:00:00|2024-03-06 11:00:00\n")
+        f.write("D|2|1|6|arch_6|NO|YES|2024-03-05 10:30:00|2024-03-05 11:00:00\n")
+    rows = {r.sequence_no: r for r in load_telemetry(spark, "archived_logs", path, "csv").collect()}
+    assert rows[5].applied == "YES" and rows[5].name == "arch_5" and len(rows) == 2
+    first = load_telemetry(spark, "archived_logs", path, "csv").filter("sequence_no = 6").collect()[0]
+    assert first.name == "arch_6"
