@@ -371,3 +371,7 @@ def logon_rate_stream(spark: SparkSession, root: str) -> DataFrame:
     from fleetlens.streaming.jobs import logon_rate_stream as run
 
     return run(spark, root)
+
+
+def tablespace_full_alerts(spark: SparkSession, root: str, as_of: str = AS_OF, threshold: float = 85.0) -> DataFrame:
+    return storage.tablespace_full_alerts(_t(spark, root).storage_files, as_of, threshold)

@@ -256,3 +256,25 @@ def redo_log_layout(redo_groups: DataFrame, redo_members: DataFrame) -> DataFram
         "db", "captured_at", "thread_no", "group_no", "member", "archived", "status",
         round_ratio("bytes", F.lit(MB)).alias("size_mb"),
     )
+
+
+def tablespace_full_alerts(files: DataFrame, as_of: str, threshold: float = 85.0) -> DataFrame:
+    """Tablespaces at or above ``threshold`` percent of their maximum size in
+    each database's newest storage capture at or before ``as_of``, with the
+    growth trend and forecast days until full.
+
+    The newest capture per database is a small aggregate joined back; the
+    forecast is the least-squares trend over all captures up to ``as_of``.
+    """
+    bounded = files.filter(F.col("captured_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    newest = bounded.groupBy("db").agg(F.max("captured_at").alias("captured_at"))
+    usage = tablespace_usage(bounded.join(newest, ["db", "captured_at"], "left_semi"))
+    trend = tablespace_growth_forecast(bounded).select(
+        "db", "con_id", "tablespace_name", "slope_mb_per_day", "days_to_full"
+    )
+    return usage.filter(F.col("pct_max") >= threshold).join(
+        trend, ["db", "con_id", "tablespace_name"], "left"
+    ).select(
+        "db", "captured_at", "con_id", "tablespace_name", "used_mb", "max_mb", "pct_max",
+        "slope_mb_per_day", "days_to_full",
+    )

@@ -3,7 +3,8 @@ of its kind, and write one text or HTML document per manifest entry.
 
 Documents are assembled per file from their (bounded) report rows and
 written by the executors with the file system named by ``out_dir``'s URI,
-to ``<out_dir>/<kind>/<db>/<file name>``. Rewriting a file is idempotent, so
+to ``<out_dir>/<kind>/<db>/<file name>``; the per-request outcome is kept in
+``<out_dir>/_outcome``. Rewriting a file is idempotent, so
 a retried task or a rerun of the job rewrites the same files. A request that
 fails to resolve is reported with its status and writes nothing; it never
 stops the others.
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,27 @@ def report_contents(windows: DataFrame, act: DataFrame, deltas: DataFrame, sampl
     return out
 
 
+def _needed_rows(windows: DataFrame, act: DataFrame, deltas: DataFrame, samples: DataFrame):
+    """Reduce the two large inputs to the rows some request window needs, in
+    one semi join each, and keep them (memory, spilling to disk): every
+    report kind then reads these small tables instead of scanning the full
+    history again. A lost block is recomputed from the same semi join."""
+    snaps = windows.filter((F.col("status") == "ok") & (F.col("end_snap") > F.col("begin_snap"))).select(
+        "db", "dbid", F.explode(F.sequence(F.col("begin_snap") + 1, F.col("end_snap"))).alias("snap_id")
+    ).distinct()
+    hours = act.filter((F.col("status") == "ok") & (F.col("end_time") > F.col("begin_time"))).select(
+        "db", F.explode(F.sequence(wl.hour_start("begin_time"), wl.hour_start("end_time"),
+                                   F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    ).distinct()
+    d = deltas.join(snaps, ["db", "dbid", "snap_id"], "left_semi")
+    s = samples.withColumn("_hour", wl.hour_start("captured_at")).join(
+        hours.withColumnRenamed("hour", "_hour"), ["db", "_hour"], "left_semi"
+    ).drop("_hour")
+    return d.persist(StorageLevel.MEMORY_AND_DISK), s.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+OUTCOME = "_outcome"
+
 _ESCAPES = [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")]
 
 
@@ -97,6 +120,7 @@ def report_request_batch(requests: DataFrame, containers: DataFrame, snapshots:
     """
     windows = cut_lineage(wl.resolve_requests(requests, containers, snapshots))
     act = cut_lineage(wl.activity_requests(requests, containers))
+    deltas, samples = _needed_rows(windows, act, deltas, samples)
     manifest = wl.report_manifest(windows, act, instances)
     reqs = requests.select("request_id", "kind", "db", "fmt")
     docs = manifest.join(reqs, "request_id")
@@ -135,9 +159,16 @@ def report_request_batch(requests: DataFrame, containers: DataFrame, snapshots:
     ).select("request_id", F.col("s.status").alias("status")).unionByName(
         act.select("request_id", "status")
     )
-    return requests.select("request_id", "kind").join(status, "request_id", "left").join(
+    outcome = requests.select("request_id", "kind").join(status, "request_id", "left").join(
         written, "request_id", "left"
     ).select(
         "request_id", "kind", "status",
         F.when(F.col("status") == "ok", F.coalesce(F.col("documents"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("documents"),
     )
+    # Run now: documents are written while the outcome table is, then the
+    # kept inputs are released and the outcome is read back.
+    target = f"{out_dir.rstrip('/')}/{OUTCOME}"
+    outcome.write.mode("overwrite").parquet(target)
+    deltas.unpersist()
+    samples.unpersist()
+    return requests.sparkSession.read.parquet(target)

@@ -237,3 +237,16 @@ def test_manifest_diff_name_uses_each_period(spark):
     inst = make(spark, "instance_states", [])
     names = [r.file_name for r in wl.report_manifest(win, act, inst).collect()]
     assert names == ["awrdiff_PDB2_1_240102_09_10_1_240103_14_15.html"]
+
+
+def test_tablespace_full_alerts_newest_capture_only(spark):
+    mb = 1048576
+    files = make(spark, "storage_files", [
+        _file(file_id=1, bytes=100 * mb, autoextensible="YES", maxbytes=110 * mb, captured_at="2024-03-10 00:00:00"),
+        _file(file_id=1, bytes=100 * mb, autoextensible="YES", maxbytes=200 * mb, captured_at="2024-03-11 00:00:00"),
+        _file(file_id=2, bytes=100 * mb, tablespace_name="FULL", captured_at="2024-03-10 00:00:00"),
+        _file(file_id=2, bytes=100 * mb, tablespace_name="FULL", captured_at="2024-03-11 00:00:00"),
+        _file(file_id=2, bytes=100 * mb, tablespace_name="FULL", captured_at="2024-05-01 00:00:00", free_bytes=50 * mb),
+    ])
+    out = storage.tablespace_full_alerts(files, "2024-04-01 00:00:00").collect()
+    assert [(r.tablespace_name, r.pct_max, r.days_to_full) for r in out] == [("FULL", 100.0, 0.0)]

@@ -113,7 +113,7 @@ def test_report_documents_written_once_per_entry(spark, scratch_dir):
     res = {r.request_id: r for r in report_request_batch(*args).collect()}
     files = []
     for d, _, fs in os.walk(out_dir):
-        files += [os.path.join(d, f) for f in fs]
+        files += [os.path.join(d, f) for f in fs if "_outcome" not in d]
     assert sum(r.documents for r in res.values()) == len(files) > 0
     assert all(r.documents == 0 for r in res.values() if r.status != "ok")
     kinds = {os.path.relpath(f, out_dir).split(os.sep)[0] for f in files}
@@ -124,7 +124,7 @@ def test_report_documents_written_once_per_entry(spark, scratch_dir):
     assert again == res
     files2 = []
     for d, _, fs in os.walk(out_dir):
-        files2 += [os.path.join(d, f) for f in fs]
+        files2 += [os.path.join(d, f) for f in fs if "_outcome" not in d]
     assert sorted(files2) == sorted(files)
 
 
