@@ -47,3 +47,12 @@ def test_count_before_matches_running_sum(spark):
     for _, _, i, f in rows:
         assert out[i] == run
         run += f
+
+
+def test_fleet_conf_sizes_partitions():
+    from fleetlens.session import fleet_conf
+
+    conf = fleet_conf(total_cores=1000)
+    assert conf["spark.sql.shuffle.partitions"] == "3000"
+    assert conf["spark.sql.session.timeZone"] == "UTC"
+    assert "spark.sql.shuffle.partitions" not in fleet_conf()
