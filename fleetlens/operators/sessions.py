@@ -283,10 +283,11 @@ def blocking_chain_roots(samples: DataFrame, max_rounds: int = 64) -> DataFrame:
     of one equi-join each. A round that resolves nothing proves that every
     remaining session leads into a cycle. Lineage is cut every round.
     """
-    nodes = dedup(
-        samples.select(*SESSION_KEY, "blocking_session", "blocking_instance"),
-        SESSION_KEY,
-    )
+    links = samples.select(*SESSION_KEY, "blocking_session", "blocking_instance")
+    # Only captures that contain a waiter matter; that set is small, so the
+    # full session table is filtered before it is de-duplicated.
+    blocked_captures = links.filter(F.col("blocking_session").isNotNull()).select("db", "captured_at").distinct()
+    nodes = dedup(links.join(blocked_captures, ["db", "captured_at"], "left_semi"), SESSION_KEY)
     waiters = nodes.filter(F.col("blocking_session").isNotNull()).select(
         *SESSION_KEY, *_blocker_ref()
     )
