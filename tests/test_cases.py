@@ -250,3 +250,30 @@ def test_tablespace_full_alerts_newest_capture_only(spark):
     ])
     out = storage.tablespace_full_alerts(files, "2024-04-01 00:00:00").collect()
     assert [(r.tablespace_name, r.pct_max, r.days_to_full) for r in out] == [("FULL", 100.0, 0.0)]
+
+
+def test_latest_capture_ignores_later_captures(spark):
+    from fleetlens.operators import scoping
+
+    rows = [session(captured_at="2024-03-05 10:00:00", sid=1), session(captured_at="2024-03-05 10:15:00", sid=2),
+            session(db="DB2", captured_at="2024-03-05 09:00:00", sid=3)]
+    later = rows + [session(captured_at="2024-03-06 10:00:00", sid=9)]
+    a = sorted(tuple(r) for r in scoping.latest_capture(make(spark, "session_samples", rows), "2024-03-05 12:00:00").collect())
+    b = sorted(tuple(r) for r in scoping.latest_capture(make(spark, "session_samples", later), "2024-03-05 12:00:00").collect())
+    assert a == b and [r[4] for r in a] == [2, 3]
+
+
+def test_container_scope_names_and_lists(spark):
+    from fleetlens.operators import scoping
+
+    cons = make(spark, "container_states", [
+        dict(db="DB1", captured_at="2024-03-05 00:00:00", inst_id=1, con_id=3, dbid=7, name="Reporting", open_mode="RW"),
+        dict(db="DB2", captured_at="2024-03-05 00:00:00", inst_id=1, con_id=4, dbid=8, name="Reporting", open_mode="RW")])
+    s = make(spark, "session_samples", [session(sid=1, con_id=3), session(sid=2, con_id=4), session(sid=3, con_id=3, inst_id=2),
+                                        session(sid=1, con_id=3), session(db="DB2", sid=5, con_id=4)])
+    got = sorted((r.db, r.sid) for r in scoping.container_scope(s, cons, container="  reporting\t").collect())
+    assert got == [("DB1", 1), ("DB1", 3), ("DB2", 5)]
+    got = sorted((r.db, r.sid) for r in scoping.container_scope(s, cons, db="DB1", container="REPORTING", instances=[2]).collect())
+    assert got == [("DB1", 3)]
+    assert scoping.container_scope(s, cons, container="nope").count() == 0
+    assert scoping.container_scope(s, cons).count() == 4
