@@ -8,11 +8,10 @@ values as text, or the file's own typed columns for Parquet), then:
   value does not convert, or whose promised column is NULL, goes to the
   quarantine with the table name, the reason and its raw text;
 * exact repeats among the good rows are kept once;
-* good rows are written to ``<store>/<table>`` partitioned by batch and day
-  (capture or event date), sorted by database inside each file so Parquet
-  row-group statistics prune by database without a directory per database
-  and day. Writing uses dynamic partition overwrite, so ingesting the same
-  batch again rewrites the same partitions and adds nothing.
+* good rows are written to ``<store>/<table>`` partitioned by database, day
+  (capture or event date) and batch, so reports prune by database and date.
+  Writing uses dynamic partition overwrite, so ingesting the same batch
+  again rewrites the same partitions and adds nothing.
 """
 
 from __future__ import annotations
@@ -98,8 +97,8 @@ def ingest_table(
     The figures are gathered with ``observe`` while the store is written, so
     the batch is validated in the pass that writes it; the quarantine is
     written only when bad rows were seen. Writes are
-    rebalanced on the day: adaptive execution merges small partitions and
-    splits a hot day across tasks.
+    rebalanced on database and day: adaptive execution merges small
+    partitions and splits a hot database-day across tasks.
     """
     checked = validate(_raw(spark, batch_dir, table, fmt), table)
     names = [f.name for f in TABLES[table].fields]
@@ -121,10 +120,9 @@ def ingest_table(
     store = os.path.join(store_dir, table)
     quarantine = os.path.join(store_dir, "_quarantine", table)
     (good.withColumn("batch_id", F.lit(batch_id)).withColumn("day", day)
-         .hint("rebalance", "day")
-         .sortWithinPartitions("day", "db")
+         .hint("rebalance", "db", "day")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "day").parquet(store))
+         .partitionBy("db", "day", "batch_id").parquet(store))
     n_read, n_bad, n_kept = seen.get["n"], seen.get["bad"], kept.get["n"]
     if n_bad:
         (bad.withColumn("batch_id", F.lit(batch_id))
@@ -149,7 +147,7 @@ def telemetry_ingest(
     batch_id: str | None = None,
     fmt: str = "parquet",
     tables: list[str] | None = None,
-    parallel: int = 4,
+    parallel: int = 12,
 ) -> DataFrame:
     """Ingest every telemetry table of one export batch; one row of figures
     per table (twelve small rows, built on the driver from the observed
