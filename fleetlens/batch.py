@@ -140,7 +140,10 @@ def archive_heatmap(spark: SparkSession, root: str, as_of: str = AS_OF, days: in
 
 
 def flashback_status(spark: SparkSession, root: str) -> DataFrame:
-    return av.flashback_status(_t(spark, root).instance_states)
+    """Flashback flag per capture; log details when ``flashback_log`` is collected."""
+    from fleetlens.sources.telemetry import read_optional
+
+    return av.flashback_status(_t(spark, root).instance_states, read_optional(spark, root, "flashback_log"))
 
 
 def instance_restarts(spark: SparkSession, root: str) -> DataFrame:
@@ -269,8 +272,12 @@ def activity_report_global(spark: SparkSession, root: str) -> DataFrame:
 
 
 def advisor_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Advisor task names per resolved request; stored findings when
+    ``advisor_tasks`` is collected."""
+    from fleetlens.sources.telemetry import read_optional
+
     t = _t(spark, root)
-    return wl.advisor_reports(_windows(t), t.instance_states)
+    return wl.advisor_reports(_windows(t), t.instance_states, read_optional(spark, root, "advisor_tasks"))
 
 
 def report_manifest(spark: SparkSession, root: str) -> DataFrame:

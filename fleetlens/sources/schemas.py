@@ -106,6 +106,19 @@ REPORT_REQUESTS = _schema(
     ("requested_by", S), ("requested_at", T),
 )
 
+# Optional collected views: reports use them when a collector provides them.
+FLASHBACK_LOG = _schema(
+    ("db", S), ("captured_at", T), ("inst_id", L), ("retention_target", L),
+    ("oldest_flashback_time", T), ("flashback_size", L), ("estimated_flashback_size", L),
+)
+
+ADVISOR_TASKS = _schema(("db", S), ("task_name", S), ("report_text", S))
+
+OPTIONAL_TABLES: dict[str, StructType] = {
+    "flashback_log": FLASHBACK_LOG,
+    "advisor_tasks": ADVISOR_TASKS,
+}
+
 TABLES: dict[str, StructType] = {
     "session_samples": SESSION_SAMPLES,
     "sql_cursors": SQL_CURSORS,

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.sources.schemas import TABLES
+from fleetlens.sources.schemas import OPTIONAL_TABLES, TABLES
 
 
 def table_path(root: str, name: str) -> str:
@@ -26,6 +26,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """An optional collected table under ``root``, or None when absent."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(OPTIONAL_TABLES[name]).parquet(table_path(root, name))
+    except AnalysisException:
+        return None
+
+
 class Telemetry:
     """Lazy accessor for the telemetry tables under one folder.
 

@@ -92,3 +92,23 @@ def test_invalid_counts_total_per_capture(spark):
     got = {(r.owner, r.object_type, r.is_total): r.invalid for r in catalog.invalid_object_counts(df).collect()}
     assert got == {("A", "VIEW", False): 2, ("B", "TRIGGER", False): 1, (None, None, True): 3}
     assert catalog.invalid_object_counts(df.filter(F.lit(False))).count() == 0
+
+
+def test_optional_tables_are_used_when_present(spark, scratch_dir):
+    import os
+    import shutil
+
+    from fleetlens import batch
+    from tests.conftest import data_root
+
+    root = os.path.join(scratch_dir, "t")
+    os.makedirs(root)
+    for name in ("instance_states", "report_requests", "container_states", "snapshots"):
+        shutil.copy(os.path.join(data_root(), "sf0.01", f"{name}.parquet"), root)
+    assert batch.flashback_status(spark, root).filter(F.col("retention_target").isNotNull()).count() == 0
+    inst = spark.read.parquet(os.path.join(root, "instance_states.parquet")).select("db", "captured_at", "inst_id").limit(5)
+    # Made-up flashback log rows for a few captures.
+    inst.select("*", F.lit(1440).cast("long").alias("retention_target"),
+                F.col("captured_at").alias("oldest_flashback_time"), F.lit(10).cast("long").alias("flashback_size"),
+                F.lit(20).cast("long").alias("estimated_flashback_size")).write.parquet(os.path.join(root, "flashback_log.parquet"))
+    assert batch.flashback_status(spark, root).filter(F.col("retention_target") == 1440).count() == 5
