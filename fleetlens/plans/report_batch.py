@@ -23,25 +23,27 @@ from fleetlens.functions.checkpoint import cut_lineage
 from fleetlens.operators import workload as wl
 
 
-def _line(cols: list[str]) -> Column:
-    return F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+def _cells(cols: list[str]) -> Column:
+    return F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
 
-def _content(kind: str, df: DataFrame, per_instance: bool) -> DataFrame:
+def _content(kind: str, df: DataFrame, per_instance: bool) -> tuple[str, list[str], DataFrame]:
     cols = [c for c in df.columns if c != "request_id"]
     label = F.col("inst_id").cast("string") if per_instance else F.lit(None).cast("string")
-    order = [F.col(c) for c in cols]
-    return df.select(
+    key = kind if per_instance or kind != "ASH" else "ASH/global"
+    rows = df.select(
         F.lit(kind).alias("kind"), "request_id", label.alias("doc_label"),
-        F.lit(" | ".join(cols)).alias("header"),
-        _line(cols).alias("line"),
-        F.struct(*order).cast("string").alias("sort_key"),
+        _cells(cols).alias("cells"),
+        F.struct(*[F.col(c) for c in cols]).cast("string").alias("sort_key"),
     )
+    return key, cols, rows
 
 
 def report_contents(windows: DataFrame, act: DataFrame, deltas: DataFrame, samples: DataFrame,
-                    instances: DataFrame) -> DataFrame:
-    """Report lines of every request, tagged with the document they go to."""
+                    instances: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Report rows of every request as cells, tagged with the document they
+    go to, and the column names of each document kind (``ASH/global`` for
+    the whole-database activity report)."""
     parts = [
         _content("AWR", wl.workload_report(windows, deltas), True),
         _content("AWR_GLOBAL", wl.workload_report_global(windows, deltas), False),
@@ -54,10 +56,11 @@ def report_contents(windows: DataFrame, act: DataFrame, deltas: DataFrame, sampl
             "inst_id", F.when(F.col("inst_label") != "ALL_INST", F.col("inst_label").cast("long"))
         ).select("request_id", "inst_id", "task_name", "begin_snap", "report_text"), True),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    headers = {key: cols for key, cols, _ in parts}
+    out = parts[0][2]
+    for _, _, rows in parts[1:]:
+        out = out.unionByName(rows)
+    return out, headers
 
 
 def _needed_rows(windows: DataFrame, act: DataFrame, deltas: DataFrame, samples: DataFrame):
@@ -124,26 +127,29 @@ def report_request_batch(requests: DataFrame, containers: DataFrame, snapshots:
     manifest = wl.report_manifest(windows, act, instances)
     reqs = requests.select("request_id", "kind", "db", "fmt")
     docs = manifest.join(reqs, "request_id")
-    lines = report_contents(windows, act, deltas, samples, instances)
+    lines, headers = report_contents(windows, act, deltas, samples, instances)
+    header_of = F.create_map(*[x for k, cols in headers.items()
+                               for x in (F.lit(k), F.array(*[F.lit(c) for c in cols]))])
+    doc_key = F.when((F.col("kind") == "ASH") & (F.col("inst_label") == "ALL"), F.lit("ASH/global")).otherwise(F.col("kind"))
     html = (F.col("fmt").isNull() | (F.lower("fmt") == "html")) & (F.col("kind") != "ADDM")
     joined = docs.join(
         lines.withColumnRenamed("kind", "content_kind"),
         (docs.request_id == lines.request_id)
         & (lines.doc_label.isNull() | (lines.doc_label == docs.inst_label)),
         "left",
-    ).select(docs["*"], "header", "line", "sort_key")
-    cell_row = F.concat(F.lit("<tr><td>"), F.array_join(F.split(_escape(F.col("line")), r" \| "), "</td><td>"),
+    ).select(docs["*"], "cells", "sort_key")
+    cell_row = F.concat(F.lit("<tr><td>"), F.array_join(F.transform("cells", _escape), "</td><td>"),
                         F.lit("</td></tr>"))
-    body_line = F.when(html, cell_row).otherwise(F.col("line"))
+    body_line = F.when(html, cell_row).otherwise(F.array_join("cells", " | "))
     grouped = joined.groupBy("request_id", "folder", "file_name", "inst_label", "kind", "db", "fmt").agg(
-        F.max("header").alias("header"),
-        F.array_sort(F.collect_list(F.when(F.col("line").isNotNull(), F.struct("sort_key", body_line.alias("l"))))).alias("ls"),
+        F.array_sort(F.collect_list(F.when(F.col("cells").isNotNull(), F.struct("sort_key", body_line.alias("l"))))).alias("ls"),
     )
+    grouped = grouped.withColumn("header_cells", header_of[doc_key])
     title = F.concat_ws(" ", F.col("kind"), F.col("db"), F.col("file_name"))
-    text_body = F.concat_ws("\n", title, F.coalesce(F.col("header"), F.lit("")),
+    text_body = F.concat_ws("\n", title, F.array_join("header_cells", " | "),
                             F.array_join(F.transform("ls", lambda x: x["l"]), "\n"))
-    head_cells = F.concat(F.lit("<tr><th>"), F.array_join(F.split(_escape(F.coalesce(F.col("header"), F.lit(""))), r" \| "), "</th><th>"),
-                          F.lit("</th></tr>"))
+    head_cells = F.concat(F.lit("<tr><th>"), F.array_join(F.transform("header_cells", _escape),
+                                                         "</th><th>"), F.lit("</th></tr>"))
     html_body = F.concat(
         F.lit("<html><head><title>"), _escape(title), F.lit("</title></head><body><h1>"), _escape(title),
         F.lit("</h1><table>"), head_cells, F.array_join(F.transform("ls", lambda x: x["l"]), ""),

@@ -120,6 +120,14 @@ def test_report_documents_written_once_per_entry(spark, scratch_dir):
     assert kinds <= {"AWR", "AWR_GLOBAL", "AWR_DIFF", "AWR_DIFF_GLOBAL", "SQLRPT", "ASH", "ADDM"}
     html = [f for f in files if f.endswith(".html")]
     assert html and all(open(f).read().startswith("<html>") for f in html)
+    import re
+
+    tags = re.compile(r"</?(html|head|title|body|h1|table|tr|th|td)>")
+    for f in html:
+        text = tags.sub("", open(f).read())
+        assert "<" not in text and ">" not in text
+    txt = [f for f in files if f.endswith(".txt")]
+    assert txt and all(" | " in open(f).read() for f in txt if os.sep + "ADDM" + os.sep not in f)
     again = {r.request_id: r for r in report_request_batch(*args).collect()}
     assert again == res
     files2 = []
