@@ -2,8 +2,9 @@
 
 Series are made dense per database (or instance) over its own observed span,
 so hours without activity count as zero. Every model is a handful of
-mergeable aggregates per series (seasonal means, least-squares trend,
-leave-one-out moments); nothing is collected to the driver.
+mergeable aggregates per series (per-hour moments for the seasonal trend
+fit, leave-one-out moments for anomalies); nothing is collected to the
+driver.
 """
 
 from __future__ import annotations
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import dedup, hour_start
 from fleetlens.sources.schemas import ROW_KEYS
 
-_HOUR = F.expr("INTERVAL 1 HOUR")
+
+def _hour():
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def _dense(points: DataFrame, keys: list[str]) -> DataFrame:
     """Fill missing hours between each series' first and last hour with 0."""
     span = points.groupBy(*keys).agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    grid = span.select(*keys, F.explode(F.sequence("lo", "hi", _HOUR)).alias("hour"))
+    grid = span.select(*keys, F.explode(F.sequence("lo", "hi", _hour())).alias("hour"))
     return grid.join(points, [*keys, "hour"], "left").withColumn("y", F.coalesce(F.col("y"), F.lit(0.0)))
 
 
@@ -45,30 +48,39 @@ def hourly_switches(switches: DataFrame, by_instance: bool = False) -> DataFrame
 def forecast_series(points: DataFrame, keys: list[str], days: int = 7) -> DataFrame:
     """Hour-of-day profile plus linear trend, projected ``days`` ahead.
 
-    ``y(h) = season[hour of day] + a + b * t`` where the season is the mean
-    per hour of day and ``a``, ``b`` the least-squares line through the
-    de-seasoned values; forecasts are floored at zero.
+    ``y(h) = season[hour of day] + b * t``, fitted by least squares with one
+    level per hour of day (the trend ``b`` is the pooled within-hour slope,
+    so a trend does not leak into the profile). Everything comes from
+    per-(series, hour of day) moments, which are mergeable aggregates.
+    Forecasts are floored at zero.
     """
+    epoch = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
     dense = _dense(points, keys).withColumn("hod", F.hour("hour")).withColumn(
-        "t", F.timestamp_diff("HOUR", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"), F.col("hour")).cast("double")
+        "t", F.timestamp_diff("HOUR", epoch, F.col("hour")).cast("double")
+    )
+    cell = dense.groupBy(*keys, "hod").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("t").alias("mt"), F.avg("y").alias("my"),
+        (F.covar_pop("t", "y") * F.count(F.lit(1))).alias("sxy"),
+        (F.var_pop("t") * F.count(F.lit(1))).alias("sxx"),
     )
-    season = dense.groupBy(*keys, "hod").agg(F.avg("y").alias("season"))
-    r = dense.join(season, [*keys, "hod"]).withColumn("r", F.col("y") - F.col("season"))
-    line = r.groupBy(*keys).agg(
-        F.coalesce(F.try_divide(F.covar_pop("t", "r"), F.var_pop("t")), F.lit(0.0)).alias("b"),
-        F.avg("t").alias("tm"), F.avg("r").alias("rm"), F.max("hour").alias("last"),
-        F.count(F.lit(1)).alias("history_hours"),
+    line = cell.groupBy(*keys).agg(
+        F.coalesce(F.try_divide(F.sum("sxy"), F.sum("sxx")), F.lit(0.0)).alias("b"),
+        (F.sum(F.col("my") * F.col("n")) / F.sum("n")).alias("my_all"),
+        (F.sum(F.col("mt") * F.col("n")) / F.sum("n")).alias("mt_all"),
     )
-    ahead = line.select(
-        *keys, "b", "tm", "rm", "history_hours",
-        F.explode(F.sequence(F.col("last") + _HOUR, F.col("last") + F.expr(f"INTERVAL {days * 24} HOURS"), _HOUR)).alias("hour"),
+    season = cell.join(line, keys).select(*keys, "hod", (F.col("my") - F.col("b") * F.col("mt")).alias("season"))
+    span = dense.groupBy(*keys).agg(F.max("hour").alias("last"), F.count(F.lit(1)).alias("history_hours"))
+    ahead = span.join(line, keys).select(
+        *keys, "b", "my_all", "mt_all", "history_hours",
+        F.explode(F.sequence(F.col("last") + _hour(), F.col("last") + F.expr(f"INTERVAL {days * 24} HOURS"),
+                             _hour())).alias("hour"),
     ).withColumn("hod", F.hour("hour")).withColumn(
-        "t", F.timestamp_diff("HOUR", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"), F.col("hour")).cast("double")
+        "t", F.timestamp_diff("HOUR", epoch, F.col("hour")).cast("double")
     )
     f = ahead.join(season, [*keys, "hod"], "left")
-    value = F.coalesce(F.col("season"), F.lit(0.0)) + F.col("rm") + F.col("b") * (F.col("t") - F.col("tm"))
+    level = F.coalesce(F.col("season"), F.col("my_all") - F.col("b") * F.col("mt_all"))
     return f.select(
-        *keys, "hour", F.greatest(value, F.lit(0.0)).alias("forecast"),
+        *keys, "hour", F.greatest(level + F.col("b") * F.col("t"), F.lit(0.0)).alias("forecast"),
         (F.col("b") * F.lit(24.0)).alias("trend_per_day"), "history_hours",
     )
 
