@@ -162,22 +162,21 @@ def fingerprint(text: Column) -> Column:
 def sql_text_fingerprints(cursors: DataFrame) -> DataFrame:
     """Cached statements grouped by literal-masked text.
 
-    The fingerprint is computed next to the scan and grouped by its SHA-256,
-    so long texts are not compared during the shuffle; one copy of each text
-    per task travels in a partial aggregate.
+    The cache repeats each cursor at every capture, so cursor texts are
+    de-duplicated first (partially on the map side) and each distinct text is
+    masked once; groups are then keyed by the SHA-256 of the fingerprint so
+    long texts are not compared during the shuffle.
     """
-    fp = cursors.select(
+    texts = cursors.select("db", "inst_id", "sql_id", "child_number", "sql_fulltext").distinct()
+    fp = texts.select(
         "db", "inst_id", "sql_id", "child_number",
         fingerprint(F.col("sql_fulltext")).alias("fingerprint"),
     ).withColumn("h", F.sha2("fingerprint", 256))
-    per_cursor = fp.groupBy("h", "db", "inst_id", "sql_id", "child_number").agg(
-        F.any_value("fingerprint").alias("fingerprint")
-    )
-    return per_cursor.groupBy("h").agg(
+    return fp.groupBy("h").agg(
         F.any_value("fingerprint").alias("fingerprint"),
         F.count_distinct("sql_id").alias("sql_ids"),
         F.count_distinct("db").alias("databases"),
-        F.count(F.lit(1)).alias("cursors"),
+        F.count_distinct(F.struct("db", "inst_id", "sql_id", "child_number")).alias("cursors"),
     ).drop("h")
 
 
