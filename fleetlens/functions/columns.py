@@ -56,8 +56,13 @@ def concat_skip_null(*cols: Column | str) -> Column:
 
 
 def hour_start(ts: Column | str) -> Column:
-    """Clock hour holding a timestamp without time zone (stays zone-free)."""
-    return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
+    """Clock hour holding a timestamp without time zone.
+
+    Built from the value's own date and hour fields, so the result does not
+    depend on the session time zone (no round trip through a zoned type).
+    """
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
 def dedup(df: DataFrame, key: Sequence[str]) -> DataFrame:

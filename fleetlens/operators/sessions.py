@@ -16,6 +16,7 @@ from fleetlens.functions.columns import (
     concat_skip_null,
     dedup,
     first_chars,
+    hour_start,
     round_ratio,
 )
 from fleetlens.sources.schemas import ROW_KEYS
@@ -359,10 +360,10 @@ def wait_class_trend(samples: DataFrame) -> DataFrame:
             *SESSION_KEY, "status", "username", "wait_class",
         ),
         SESSION_KEY,
-    ).withColumn("hour", F.date_trunc("hour", "captured_at").cast("timestamp_ntz"))
+    ).withColumn("hour", hour_start("captured_at"))
     captures = (
         samples.select("db", "captured_at")
-        .withColumn("hour", F.date_trunc("hour", "captured_at").cast("timestamp_ntz"))
+        .withColumn("hour", hour_start("captured_at"))
         .groupBy("db", "hour")
         .agg(F.count_distinct("captured_at").alias("captures"))
     )

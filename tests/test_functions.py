@@ -56,3 +56,19 @@ def test_fleet_conf_sizes_partitions():
     assert conf["spark.sql.shuffle.partitions"] == "3000"
     assert conf["spark.sql.session.timeZone"] == "UTC"
     assert "spark.sql.shuffle.partitions" not in fleet_conf()
+
+
+def test_hour_start_ignores_session_zone(spark):
+    import datetime as dt
+
+    from fleetlens.functions.columns import hour_start
+
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 5),), (dt.datetime(2024, 3, 31, 23, 59, 59),)],
+                               "t timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r[0] for r in df.select(hour_start("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [dt.datetime(2024, 3, 10, 2, 0), dt.datetime(2024, 3, 31, 23, 0)]
