@@ -81,16 +81,17 @@ def _score(match: Column, kind: Kind) -> Column:
 
 def _spans(text: Column, kind: Kind) -> Column:
     none = F.array().cast(f"array<{_SPAN}>")
+    matches = _matches(text, kind)
 
     def add(state: Column, match: Column) -> Column:
         start = state["at"] + F.length(match["before"])
-        end = start + F.coalesce(F.length(match["value"]), F.lit(0))
-        score = _score(match, kind)
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
-        return F.struct(end.alias("at"), F.when(score >= REPORTED, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        return F.struct((start + F.coalesce(F.length(match["value"]), F.lit(0))).alias("at"), F.concat(state["starts"], F.array(start)).alias("starts"))
 
-    found = F.aggregate(_matches(text, kind), F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
-    return F.when(_possible(text, kind), found).otherwise(none)
+    starts = F.aggregate(matches, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), add, lambda s: s["starts"])
+    spans = F.zip_with(
+        matches, starts, lambda m, at: F.struct(F.lit(kind.name).alias("kind"), at.alias("start"), (at + F.length(m["value"])).alias("end"), _score(m, kind).alias("score"))
+    )
+    return F.when(_possible(text, kind), F.filter(spans, lambda s: s["score"] >= REPORTED)).otherwise(none)
 
 
 def _possible(text: Column, kind: Kind) -> Column:
