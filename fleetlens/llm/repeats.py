@@ -32,6 +32,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.llm.storage import as_struct, carried, materialize
 from fleetlens.llm.suffix_array import suffix_array
@@ -270,6 +271,12 @@ def _cut_out(length: int):
     return cut
 
 
+@F.arrow_udf(T.StringType())
+def characters(kept: pa.Array) -> pa.Array:
+    """UTF-8 text without the characters that a cut went through."""
+    return pa.array([None if b is None else b.decode("utf-8", "ignore") for b in kept.to_pylist()], pa.string())
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, max_group: int = 4096) -> DataFrame:
     """Cut every repeated passage of at least ``length`` bytes out of ``text``.
 
