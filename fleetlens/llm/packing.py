@@ -11,6 +11,7 @@ sequences run empty and disappear.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -26,27 +27,51 @@ from fleetlens.llm.storage import as_struct, carried, materialize
 #: Pieces packed together. The last sequence of a group may stay half empty,
 #: one in several thousand.
 GROUP = 1 << 14
-#: Words whose ids a task remembers.
-REMEMBERED = 400_000
+#: Words, and parts of words, whose ids a task remembers.
+REMEMBERED = 500_000
+#: Punctuation that mostly follows a word.
+MARKS = ",.;:!?$%&*#|"
 
 
 class WordEncoder:
     """Token ids of texts by a tokenizer that drops white space.
 
     Such a tokenizer treats each word by itself, so a word is encoded once and
-    then looked up. Ids are 32-bit little-endian.
+    then looked up. The tokenizer must also part letters from punctuation, so
+    that a word with a mark behind it is put together from both. Ids are
+    32-bit little-endian.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        ids = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in "Aa"]
+        self.ignores_case = ids[0] == ids[1]
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}  # stems and marks, kept when words are forgotten
 
     def _learn(self, words: list[str]) -> None:
+        """Take words apart into a stem and the marks behind it, and encode
+        the parts that are new."""
+        parts = {}
+        for w in words:
+            stem = w.rstrip(MARKS)
+            if not stem.isalpha():
+                parts[w] = w, ""
+            else:
+                parts[w] = stem.lower() if self.ignores_case and stem.isascii() else stem, w[len(stem) :]
+        if len(self.parts) > REMEMBERED:
+            self.parts = {}
+        known = self.parts
+        self._encode_new([p for p in {p for pair in parts.values() for p in pair} if p not in known])
+        for w, (stem, marks) in parts.items():
+            self.known[w] = known[stem] + known[marks] if marks else known[stem]
+
+    def _encode_new(self, words: list[str]) -> None:
         encode = self.tokenizer.encode
         plain = [w for w in words if w.isascii() or w.isalpha()]
         for w in set(words).difference(plain):  # marks could join with what stands before
-            self.known[w] = np.array(encode(w, add_special_tokens=False).ids, "<u4").tobytes()
+            self.parts[w] = np.array(encode(w, add_special_tokens=False).ids, "<u4").tobytes()
         for i in range(0, len(plain), 128):
             some = plain[i : i + 128]
             found = encode(" ".join(some), add_special_tokens=False)
@@ -55,7 +80,7 @@ class WordEncoder:
             starts = np.cumsum([0, *(len(w) + 1 for w in some)])
             cuts = np.searchsorted(at, starts).tolist()
             for w, a, b in zip(some, cuts, cuts[1:]):
-                self.known[w] = ids[a:b].tobytes()
+                self.parts[w] = ids[a:b].tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         texts = [t.replace("\n", " ").split(" ") for t in texts]
@@ -84,6 +109,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", length: in
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer)
+        gc.disable()  # no cycles arise here, and looking for them among all known words takes long
+        try:
+            yield from pieces(encoder, batches)
+        finally:
+            gc.enable()
+
+    def pieces(encoder: WordEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), 256):
                 some = batch.slice(i, 256)
