@@ -324,10 +324,12 @@ def report_request_batch(spark: SparkSession, root: str, out_dir: str | None = N
     outcome."""
     from fleetlens.plans.report_batch import report_request_batch as run
 
+    from fleetlens.sources.telemetry import read_optional
+
     t = _t(spark, root)
     out = out_dir or _work_dir(spark, "report_documents", root)
     return run(t.report_requests, t.container_states, t.snapshots, t.sql_stat_deltas,
-               t.session_samples, t.instance_states, out)
+               t.session_samples, t.instance_states, out, read_optional(spark, root, "advisor_tasks"))
 
 
 def telemetry_ingest(spark: SparkSession, root: str, store_dir: str | None = None,
@@ -339,14 +341,12 @@ def telemetry_ingest(spark: SparkSession, root: str, store_dir: str | None = Non
 
 
 def history_upsert(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
-    """Merge the archived-log exports, one batch per export day, into the
-    kept history and return its current rows."""
-    from pyspark.sql import functions as F
-
+    """Merge the archived-log export under ``root`` into the kept history and
+    return its current rows."""
     from fleetlens.sources.history import HistoryStore
 
     store = HistoryStore(store_dir or _work_dir(spark, "archived_logs_history", root), "archived_logs")
-    store.merge_by(_t(spark, root).archived_logs, F.date_format("collected_at", "yyyyMMdd"))
+    store.merge(_t(spark, root).archived_logs)
     return store.current(spark)
 
 

@@ -95,7 +95,9 @@ def plan_regressions(deltas: DataFrame) -> DataFrame:
         round_ratio(F.col("b.el"), F.col("b.ex") * F.lit(1_000_000), 6).alias("best_per_exec_sec"),
         F.col("plan_hash_value").alias("latest_plan"),
         round_ratio(F.col("el"), F.col("ex") * F.lit(1_000_000), 6).alias("latest_per_exec_sec"),
-        round_ratio(F.col("el") * F.col("b.ex"), F.col("ex") * F.col("b.el")).alias("ratio"),
+        round_ratio(
+            F.col("el").cast("decimal(19,0)") * F.col("b.ex"), F.col("ex").cast("decimal(19,0)") * F.col("b.el")
+        ).alias("ratio"),
     )
 
 
@@ -262,7 +264,7 @@ def heavy_hitter_statements(samples: DataFrame, share: float = 0.05) -> DataFram
     counts = rows.groupBy("db", "sql_id").agg(F.count(F.lit(1)).alias("samples_est"))
     totals = counts.groupBy("db").agg(F.sum("samples_est").alias("n"))
     return counts.join(totals, "db").filter(
-        F.col("samples_est") * F.lit(100) >= F.col("n") * F.lit(int(share * 100))
+        F.col("samples_est") * F.lit(100) >= F.col("n") * F.lit(share * 100)
     ).select("db", "sql_id", "samples_est")
 
 
@@ -282,14 +284,16 @@ def plan_lookup(
     """
     from fleetlens.operators.scoping import latest_capture
 
+    # The newest capture is that of the database, whatever statements it holds.
     cached = latest_capture(
-        _id_filter(cursors, sql_ids).select(
+        cursors.select(
             "db", "captured_at", "inst_id", "con_id", "sql_id", "child_number",
             "plan_hash_value",
         ),
         as_of,
         ROW_KEYS["sql_cursors"],
     )
+    cached = _id_filter(cached, sql_ids)
     from_cache = cached.groupBy("db", "con_id", "sql_id", "plan_hash_value").agg(
         F.min("captured_at").alias("seen_at")
     ).withColumn("plan_source", F.lit("cursor_cache"))

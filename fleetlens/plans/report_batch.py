@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.checkpoint import cut_lineage
@@ -34,13 +34,13 @@ def _content(kind: str, df: DataFrame, per_instance: bool) -> tuple[str, list[st
     rows = df.select(
         F.lit(kind).alias("kind"), "request_id", label.alias("doc_label"),
         _cells(cols).alias("cells"),
-        F.struct(*[F.col(c) for c in cols]).cast("string").alias("sort_key"),
+        F.row_number().over(Window.partitionBy("request_id", label).orderBy(*cols)).alias("sort_key"),
     )
     return key, cols, rows
 
 
 def report_contents(windows: DataFrame, act: DataFrame, deltas: DataFrame, samples: DataFrame,
-                    instances: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
+                    instances: DataFrame, advisor_tasks: DataFrame | None = None) -> tuple[DataFrame, dict[str, list[str]]]:
     """Report rows of every request as cells, tagged with the document they
     go to, and the column names of each document kind (``ASH/global`` for
     the whole-database activity report)."""
@@ -52,7 +52,7 @@ def report_contents(windows: DataFrame, act: DataFrame, deltas: DataFrame, sampl
         _content("SQLRPT", wl.sql_report(windows, deltas), True),
         _content("ASH", wl.activity_report(act.filter(F.col("inst_a").isNotNull()), samples), True),
         _content("ASH", wl.activity_report_global(act.filter(F.col("inst_a").isNull()), samples), False),
-        _content("ADDM", wl.advisor_reports(windows, instances).withColumn(
+        _content("ADDM", wl.advisor_reports(windows, instances, advisor_tasks).withColumn(
             "inst_id", F.when(F.col("inst_label") != "ALL_INST", F.col("inst_label").cast("long"))
         ).select("request_id", "inst_id", "task_name", "begin_snap", "report_text"), True),
     ]
@@ -114,7 +114,7 @@ def _write_documents(out_dir: str):
 
 def report_request_batch(requests: DataFrame, containers: DataFrame, snapshots: DataFrame,
                          deltas: DataFrame, samples: DataFrame, instances: DataFrame,
-                         out_dir: str) -> DataFrame:
+                         out_dir: str, advisor_tasks: DataFrame | None = None) -> DataFrame:
     """Run every request; one row per request with its status and the number
     of documents written (0 unless it resolved).
 
@@ -127,7 +127,7 @@ def report_request_batch(requests: DataFrame, containers: DataFrame, snapshots:
     manifest = wl.report_manifest(windows, act, instances)
     reqs = requests.select("request_id", "kind", "db", "fmt")
     docs = manifest.join(reqs, "request_id")
-    lines, headers = report_contents(windows, act, deltas, samples, instances)
+    lines, headers = report_contents(windows, act, deltas, samples, instances, advisor_tasks)
     header_of = F.create_map(*[x for k, cols in headers.items()
                                for x in (F.lit(k), F.array(*[F.lit(c) for c in cols]))])
     doc_key = F.when((F.col("kind") == "ASH") & (F.col("inst_label") == "ALL"), F.lit("ASH/global")).otherwise(F.col("kind"))

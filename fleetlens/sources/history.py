@@ -31,21 +31,19 @@ class HistoryStore:
         self.table = table
         self.keys = list(HISTORY_KEYS[table])
 
-    def merge(self, batch: DataFrame, batch_id: str) -> None:
-        """Add one export batch (idempotent per ``batch_id``)."""
+    def merge(self, batch: DataFrame, batch_id: str | None = None) -> None:
+        """Add one export batch (idempotent per ``batch_id``). Without an id
+        the batch is named after its content, so the same rows merged again
+        change nothing and other rows never replace them."""
         names = TABLES[self.table].fieldNames()
-        batch.select(*names).dropDuplicates().write.mode("overwrite").parquet(
+        rows = batch.select(*names).distinct()
+        if batch_id is None:
+            content = F.sum(F.xxhash64(*names).cast("decimal(38,0)"))
+            batch_id = "-".join(str(v) for v in rows.agg(F.count("*"), content).first())
+        rows.write.mode("overwrite").parquet(
             os.path.join(self.path, f"batch_id={batch_id}")
         )
 
-    def merge_by(self, rows: DataFrame, batch_col: Column) -> None:
-        """Add many batches at once, the batch of each row given by
-        ``batch_col``; each batch folder is overwritten as a whole."""
-        names = TABLES[self.table].fieldNames()
-        rows.select(*names, batch_col.cast("string").alias("batch_id")).dropDuplicates().write.mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path)
-
     def current(self, spark: SparkSession) -> DataFrame:
         """One current row per natural key."""
         names = TABLES[self.table].fieldNames()

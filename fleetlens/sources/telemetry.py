@@ -10,11 +10,20 @@ from fleetlens.sources.schemas import OPTIONAL_TABLES, TABLES
 
 
 def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``: a Parquet file or folder."""
-    single = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(single):
-        return single
-    return os.path.join(root, name)
+    """Location of table ``name`` under ``root``: a Parquet file or folder.
+    For a URI this asks the store behind it, through Spark."""
+    single, folder = f"{root.rstrip('/')}/{name}.parquet", f"{root.rstrip('/')}/{name}"
+    if "://" not in root:
+        return single if os.path.exists(single) else folder
+    from pyspark.errors import AnalysisException
+
+    try:
+        SparkSession.active().read.format("binaryFile").load(single)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return folder
+    return single
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -23,7 +32,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     Column pruning and filters written by the caller reach the Parquet scan,
     so a report that needs three columns of the session table reads three.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    # Stores add partition columns, which would tell copies of a row apart.
+    return spark.read.schema(TABLES[name]).parquet(table_path(root, name)).select(*TABLES[name].fieldNames())
 
 
 def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame | None:

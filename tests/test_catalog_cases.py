@@ -112,3 +112,23 @@ def test_optional_tables_are_used_when_present(spark, scratch_dir):
                 F.col("captured_at").alias("oldest_flashback_time"), F.lit(10).cast("long").alias("flashback_size"),
                 F.lit(20).cast("long").alias("estimated_flashback_size")).write.parquet(os.path.join(root, "flashback_log.parquet"))
     assert batch.flashback_status(spark, root).filter(F.col("retention_target") == 1440).count() == 5
+
+
+def test_plan_lookup_ignores_older_captures(spark):
+    cur = make(spark, "sql_cursors", [
+        dict(db="D", captured_at=at, inst_id=1, con_id=3, sql_id=q, child_number=0, plan_hash_value=5, executions=1, elapsed_time_us=1)
+        for q, at in (("old", "2024-03-05 10:00:00"), ("new", "2024-03-05 11:00:00"))
+    ])
+    hist = make(spark, "sql_stat_deltas", [
+        dict(db="D", dbid=1, inst_id=1, con_id=3, snap_id=1, sql_id="old", plan_hash_value=6, executions_delta=1, elapsed_time_delta=1)
+    ])
+    rows = statements.plan_lookup(["old"], cur, hist).collect()
+    assert [(r.sql_id, r.plan_hash_value, r.plan_source) for r in rows] == [("old", 6, "history")]
+
+
+def test_plan_regressions_with_large_sums(spark):
+    rows = statements.plan_regressions(make(spark, "sql_stat_deltas", [
+        dict(db="D", dbid=1, inst_id=1, con_id=3, snap_id=s, sql_id="q", plan_hash_value=s, executions_delta=10**10, elapsed_time_delta=s * 10**12)
+        for s in (1, 2)
+    ])).collect()
+    assert [(r.best_plan, r.latest_plan, float(r.ratio)) for r in rows] == [(1, 2, 2.0)]

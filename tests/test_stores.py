@@ -90,8 +90,8 @@ def test_history_upsert_matches_newest_copy(spark, scratch_dir):
     root = os.path.join(data_root(), "odd")
     store = HistoryStore(os.path.join(scratch_dir, "h"), "archived_logs")
     logs = Telemetry(spark, root).archived_logs
-    store.merge_by(logs, F.date_format("collected_at", "yyyyMMdd"))
-    store.merge_by(logs, F.date_format("collected_at", "yyyyMMdd"))
+    store.merge(logs)
+    store.merge(logs)
     got = {(r.db, r.dest_id, r.thread_no, r.sequence_no): tuple(r) for r in store.current(spark).collect()}
     want = {}
     for r in pq.read_table(os.path.join(root, "archived_logs.parquet")).to_pylist():
@@ -150,3 +150,27 @@ def test_load_telemetry_blanks_and_history_copies(spark, scratch_dir):
     assert rows[5].applied == "YES" and rows[5].name == "arch_5" and len(rows) == 2
     first = load_telemetry(spark, "archived_logs", path, "csv").filter("sequence_no = 6").collect()[0]
     assert first.name == "arch_6"
+
+
+def test_two_exports_on_one_day_both_stay(spark, scratch_dir):
+    def export(sequence: int, hour: int):
+        return make(spark, "archived_logs", [
+            dict(db="D", dest_id=1, thread_no=1, sequence_no=sequence, applied="NO", archived="YES", collected_at=f"2024-03-05 {hour:02}:00:00")
+        ])
+
+    store = HistoryStore(os.path.join(scratch_dir, "store"), "archived_logs")
+    for sequence, hour in ((1, 1), (2, 13), (1, 1)):
+        store.merge(export(sequence, hour))
+    assert sorted(r.sequence_no for r in store.current(spark).collect()) == [1, 2]
+
+
+def test_store_read_by_path_and_uri_is_like_the_export(spark, sf001, scratch_dir):
+    from fleetlens import batch
+
+    store = os.path.join(scratch_dir, "stores")
+    rows = spark.read.parquet(os.path.join(sf001, "job_runs.parquet"))
+    for b in ("a", "b"):
+        rows.withColumn("day", F.to_date("log_date")).write.partitionBy("day").parquet(f"{store}/job_runs/batch_id={b}")
+    want = sorted(map(str, batch.failed_job_runs(spark, sf001).collect()))
+    for root in (store, f"file://{store}", f"file://{sf001}"):
+        assert sorted(map(str, batch.failed_job_runs(spark, root).collect())) == want
