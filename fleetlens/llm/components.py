@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.storage import materialize
+from fleetlens.llm.storage import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,6 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     state = None
     while True:
+        before = links
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("to"))
         larger = links.select(F.col("b").alias("a"), F.col("a").alias("b")).join(least, "a")
@@ -28,6 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = links.join(least, "a")
         links = smaller.select("a", F.col("to").alias("b")).union(smaller.where("b <> to").select("b", "to")).distinct()
         links = materialize(links, "links")
+        discard(before)
         # Stars only: no node has two links, and no centre is linked further.
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:

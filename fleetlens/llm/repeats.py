@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.storage import as_struct, carried, materialize
+from fleetlens.llm.storage import as_struct, carried, discard, materialize
 from fleetlens.llm.suffix_array import suffix_array
 
 #: Bytes of an anchor per 8 bytes of window. Longer anchors make more runs
@@ -300,8 +300,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, max_g
     runs = materialize(long.mapInArrow(_find_runs(length, anchor), RUNS), "runs")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
     anchors = anchors.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("varied"))
-    runs = runs.join(anchors, "anchor").groupBy(*runs.columns, "varied").agg(F.count("*").alias("copies"))
-    runs = materialize(runs, "repeated-runs")
+    repeated = runs.join(anchors, "anchor").groupBy(*runs.columns, "varied").agg(F.count("*").alias("copies"))
+    repeated = materialize(repeated, "repeated-runs")
+    discard(runs)
+    runs = repeated
 
     passages = runs.groupBy("anchor", "whole").agg(
         F.sum("copies").alias("copies"), F.first("varied").alias("varied"), F.min(F.struct("text_a", "text_b", "at", "windows", "lead")).alias("one")
@@ -331,5 +333,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, max_g
         F.collect_set(F.struct((F.col("at") + F.col("first")).alias("first"), (F.col("at") + F.col("until")).alias("until"))).alias("found")
     )
     found = materialize(found, "repeated-windows")
+    for table in (runs, passages, cut):
+        discard(table)
     rows = rows.join(found, ["text_a", "text_b"], "left").withColumn("cut", _cut_out(length)(content, "found"))
     return rows.select(*carried(docs, "kept", "removed"), "cut.*")

@@ -26,13 +26,27 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+#: Tables that this process wrote, by the unique name of their folder.
+_written: dict[str, str] = {}
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back."""
-    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    folder = f"{name}-{uuid.uuid4().hex}"
+    path = _written[folder] = f"{shared_folder(df.sparkSession)}/{folder}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``materialize`` wrote in this process, once
+    everything made from it is written itself."""
+    spark = table.sparkSession
+    for folder in {f.rsplit("/", 2)[-2] for f in table.inputFiles()} & _written.keys():
+        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop(folder))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def as_struct(df: DataFrame) -> Column:
     """All columns of ``df`` as one, out of the way of an operator's own names."""
     return F.struct(*(F.col(f"`{c}`") for c in df.columns))
