@@ -78,7 +78,10 @@ def encode_tokens(docs: DataFrame, ranks: str, text: str = "text", pattern: str
             ends.append(ends[-1] + size)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
 
-    return docs.withColumn("token_ids", encode(F.col(text).cast("string")))
+    # Spark repeats a deterministic function in every expression that uses its
+    # result; this way it encodes once, also where the tokens are decoded.
+    once = encode.asNondeterministic()
+    return docs.withColumn("token_ids", once(F.col(text).cast("string")))
 
 
 def decode_tokens(docs: DataFrame, ranks: str, ids: str = "token_ids") -> DataFrame:
