@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.jobs import REPEATED_BYTES, SEQUENCE, tokenizer_file
 from fleetlens.llm.packing import packed_sequences, token_pieces
 from fleetlens.llm.personal_data import mask_personal_data
-from fleetlens.llm.repeats import characters, remove_repeats
+from fleetlens.llm.repeats import remove_repeats
 from fleetlens.llm.simhash import near_duplicates, with_fingerprint
 from fleetlens.llm.storage import materialize
 from fleetlens.llm.toxicity import score_toxicity, train_toxicity
@@ -40,8 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages out that other documents or the same one repeat."""
-    rows = remove_repeats(docs, length=REPEATED_BYTES)
-    text = F.when(F.size("removed") > 0, characters("kept")).otherwise(F.col("text"))
+    rows = remove_repeats(docs, length=REPEATED_BYTES, whole_characters=True)
+    text = F.when(F.size("removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return _like(docs, rows.withColumn("text", text))
 
 

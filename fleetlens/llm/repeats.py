@@ -32,7 +32,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlens.llm.storage import as_struct, carried, discard, materialize
 from fleetlens.llm.suffix_array import suffix_array
@@ -249,13 +248,18 @@ def _hash_windows(length: int):
     return windows
 
 
-def _cut_out(length: int):
-    """Merge the repeated windows of each text and remove what they cover."""
+def _cut_out(length: int, whole_characters: bool):
+    """Merge the repeated windows of each text and remove what they cover. A
+    null text gives null."""
 
     @F.arrow_udf("kept binary, removed array<struct<start: bigint, end: bigint>>")
     def cut(content: pa.Array, found: pa.Array) -> pa.Array:
         kept, spans = [], []
         for text, windows in zip(content, found):
+            if not text.is_valid:
+                kept.append(None)
+                spans.append(None)
+                continue
             view, merged = memoryview(text.as_buffer()), []
             for w in sorted((w["first"], w["until"] - 1 + length) for w in windows.as_py() or ()):
                 if merged and w[0] <= merged[-1][1]:
@@ -263,7 +267,8 @@ def _cut_out(length: int):
                 else:
                     merged.append(list(w))
             edges = [0, *(x for m in merged for x in m), len(view)]
-            kept.append(b"".join(view[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            parts = (view[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            kept.append(b"".join(str(p, "utf-8", "ignore").encode() if whole_characters else p for p in parts))
             spans.append([{"start": a, "end": b} for a, b in merged])
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(spans, kind)], names=["kept", "removed"])
@@ -271,19 +276,14 @@ def _cut_out(length: int):
     return cut
 
 
-@F.arrow_udf(T.StringType())
-def characters(kept: pa.Array) -> pa.Array:
-    """UTF-8 text without the characters that a cut went through."""
-    return pa.array([None if b is None else b.decode("utf-8", "ignore") for b in kept.to_pylist()], pa.string())
-
-
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, max_group: int = 4096) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, max_group: int = 4096, whole_characters: bool = False) -> DataFrame:
     """Cut every repeated passage of at least ``length`` bytes out of ``text``.
 
     Returns one row per input row with its columns (but those that have the
     name of a new one) and
 
-    * ``kept`` binary: the UTF-8 bytes that remain;
+    * ``kept`` binary: the UTF-8 bytes that remain, with ``whole_characters``
+      without the rest of a character that a cut went through;
     * ``removed`` array<struct<start, end>>: the maximal removed runs, as byte
       offsets in the original text, end exclusive.
 
@@ -335,5 +335,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, max_g
     found = materialize(found, "repeated-windows")
     for table in (runs, passages, cut):
         discard(table)
-    rows = rows.join(found, ["text_a", "text_b"], "left").withColumn("cut", _cut_out(length)(content, "found"))
-    return rows.select(*carried(docs, "kept", "removed"), "cut.*")
+    # Only texts with something to remove go through Python.
+    repeating = F.when(F.col("found").isNotNull(), content)
+    rows = rows.join(found, ["text_a", "text_b"], "left").withColumn("cut", _cut_out(length, whole_characters)(repeating, "found"))
+    kept, removed = F.coalesce("cut.kept", content), F.coalesce("cut.removed", F.array().cast("array<struct<start: bigint, end: bigint>>"))
+    return rows.select(*carried(docs, "kept", "removed"), kept.alias("kept"), removed.alias("removed"))

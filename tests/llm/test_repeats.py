@@ -70,3 +70,12 @@ def test_odd_rows(spark, documents):
     rows = sorted((r.anchor, bytes(r.kept), len(r.removed)) for r in repeats.remove_repeats(odd).collect())
     assert rows == [(1, b"", 0), (1, b"", 1), (1, b"short", 0)]
     assert repeats.remove_repeats(documents([])).collect() == []
+
+
+def test_cuts_through_characters(spark, documents):
+    # The two letters before the passage differ in their first byte only.
+    passage = "".join(map(chr, range(48, 98)))
+    docs = documents([f"xé{passage}", f"yĩ{passage}", "whole é"])
+    kept = lambda **how: sorted(bytes(r.kept) for r in repeats.remove_repeats(docs, length=40, **how).collect())
+    assert kept() == ["whole é".encode(), b"x\xc3", b"y\xc4"]
+    assert kept(whole_characters=True) == ["whole é".encode(), b"x", b"y"]
