@@ -5,7 +5,6 @@ from fleetlens.functions.columns import (
     dedup,
     first_chars,
     hour_start,
-    latest_copy,
     round_half_up,
     round_ratio,
 )
@@ -15,7 +14,6 @@ __all__ = [
     "dedup",
     "first_chars",
     "hour_start",
-    "latest_copy",
     "round_half_up",
     "round_ratio",
 ]

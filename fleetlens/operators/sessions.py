@@ -276,7 +276,7 @@ def idle_blockers(samples: DataFrame) -> DataFrame:
     return blockers.join(counts, SESSION_KEY)
 
 
-def blocking_chain_roots(samples: DataFrame, max_rounds: int = 64) -> DataFrame:
+def blocking_chain_roots(samples: DataFrame) -> DataFrame:
     """Root blocker, chain depth and cycle flag of every waiting session.
 
     Pointer jumping: each round replaces every unresolved pointer by its
@@ -313,9 +313,7 @@ def blocking_chain_roots(samples: DataFrame, max_rounds: int = 64) -> DataFrame:
     ).withColumnRenamed("b_inst", "p_inst").withColumnRenamed("b_sid", "p_sid")
     state = cut_lineage(state)
     open_count = state.filter(~F.col("done")).count()
-    rounds = 0
-    while open_count > 0 and rounds < max_rounds:
-        rounds += 1
+    while open_count > 0:
         nxt = state.select(
             "db", "captured_at",
             F.col("inst_id").alias("n_inst"), F.col("sid").alias("n_sid"),
