@@ -4,9 +4,13 @@ Each pass draws random hyperplanes, writes down on which side of each a vector
 lies, and sorts all vectors by that string of bits. Similar vectors agree in
 many leading bits and come to lie close to each other, so each is compared with
 its ``WINDOW`` neighbours only. Pairs that pass the exact check are united over
-all passes. The number of passes follows from the number of vectors, such that
-a pair right at the limit is found with the wanted probability; closer pairs
-are found sooner.
+all passes. The first passes are as many as a pair right at the limit needs to
+be found with the wanted probability if vectors spread evenly; closer pairs are
+found sooner.
+
+Where vectors lie dense, more than a window of them share the leading bits, and
+pairs need more passes. So a sample of the vectors is compared with all others,
+and passes are added until the wanted share of the sample's links is found.
 
 The windows need not hold all links of a large group. Once the groups are
 known, links are counted exactly: members within half the allowed angle of one
@@ -32,10 +36,13 @@ WINDOW = 256
 #: Vectors of a group that are compared at once when links are counted.
 BLOCK = 4096
 BITS = 63
+#: Vectors that are compared with all others, about.
+SAMPLE = 4096
 
 
 def passes_needed(vectors: int, cosine: float, recall: float) -> int:
-    """Passes after which a pair at ``cosine`` has met with this probability.
+    """Passes after which a pair at ``cosine`` has met with this probability,
+    among evenly spread vectors.
 
     A pair meets if it agrees in so many bits that fewer than half a window of
     vectors share them."""
@@ -44,8 +51,9 @@ def passes_needed(vectors: int, cosine: float, recall: float) -> int:
     return max(2, math.ceil(math.log(1 - recall) / math.log1p(-agree)))
 
 
-def _keys(passes: int, seed: int):
+def _keys(first: int, until: int, seed: int):
     """One sort key for each pass: the sides of ``BITS`` hyperplanes."""
+    passes = until - first
 
     @F.arrow_udf("array<long>")
     def keys(vectors: pa.Array) -> pa.Array:
@@ -55,7 +63,7 @@ def _keys(passes: int, seed: int):
             rows = np.flatnonzero(sizes == size)
             data = matrix(vectors.take(pa.array(rows)))
             for p in range(passes):
-                planes = np.random.default_rng((seed, p, int(size))).standard_normal((int(size), BITS))
+                planes = np.random.default_rng((seed, first + p, int(size))).standard_normal((int(size), BITS))
                 out[rows, p] = (data @ planes > 0) @ (1 << np.arange(BITS)[::-1])
         return pa.ListArray.from_arrays(pa.array(np.arange(0, out.size + 1, passes), pa.int32()), pa.array(out.ravel()))
 
@@ -110,6 +118,50 @@ def _compare_neighbours(cosine: float):
     return run
 
 
+def _compare_sample(sample: pa.Table, cosine: float):
+    """Link the vectors of the sample to others. Of each batch the least
+    similar one that is linked will do, as it is the hardest to find."""
+    lengths = sample.column("length").to_numpy()
+    parts = {int(n): sample.filter(pa.array(lengths == n)) for n in np.unique(lengths)}
+    chosen = {n: (t.column("vector_id").to_numpy(), _unit(matrix(t.column("vector")))) for n, t in parts.items()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, lengths = (batch.column(k).to_numpy() for k in ("vector_id", "length"))
+            for n in chosen.keys() & set(lengths.tolist()):
+                rows = np.flatnonzero(lengths == n)
+                cosines = chosen[n][1] @ _unit(matrix(batch.column("vector").take(pa.array(rows)))).T
+                # Pairs at the very limit may round to either side of it.
+                cosines[(cosines < cosine + 1e-9) | (chosen[n][0][:, None] == ids[rows])] = np.inf
+                least = cosines.argmin(axis=1)
+                linked = np.isfinite(cosines[np.arange(len(least)), least])
+                yield pa.RecordBatch.from_arrays([pa.array(chosen[n][0][linked]), pa.array(ids[rows[least[linked]]])], names=["a", "b"])
+
+    return run
+
+
+def _groups(vectors: DataFrame, cosine: float, recall: float, seed: int) -> DataFrame:
+    """Node and component of all vectors that are linked to another one."""
+    count = vectors.count()
+    sample = vectors.where(F.pmod(F.xxhash64("vector_id"), F.lit(max(count, 1))) < SAMPLE).select("vector_id", "length", "vector").toArrow()
+    known = materialize(vectors.select("vector_id", "length", "vector").mapInArrow(_compare_sample(sample, cosine), "a long, b long"), "sample-links")
+    wanted = recall * known.count()
+
+    order = ["length", "pass", "key", "vector_id"]
+    first, until, links = 0, passes_needed(count, cosine, recall), None
+    while True:
+        keyed = vectors.select("vector_id", "length", "vector", F.posexplode(_keys(first, until, seed)("vector")).alias("pass", "key"))
+        keyed = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("length", "pass", "vector_id", "vector")
+        new = keyed.mapInArrow(_compare_neighbours(cosine), "a long, b long")
+        # Components so far are links as good as those they were made from.
+        groups = connected_components(new if links is None else new.unionByName(links))
+        a, b = (groups.select(F.col("node").alias(k), F.col("component").alias(f"of_{k}")) for k in "ab")
+        if known.join(a, "a").join(b, "b").where("of_a = of_b").count() >= wanted:
+            return groups
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        first, until = until, 2 * until
+
+
 def _count_links(cosine: float):
     """Links between far members (left) and all members (right) of a group."""
 
@@ -150,12 +202,7 @@ def near_duplicate_vectors(table: DataFrame, key: str = "vec_id", vector: str =
     vectors = rows.where("hash_a is not null").groupBy("hash_a", "hash_b").agg(F.count("*").alias("copies"), F.min(name).alias("least"), F.min(value).alias("vector"))
     vectors = materialize(vectors.withColumns({"vector_id": F.monotonically_increasing_id(), "length": F.size("vector")}), "vectors")
 
-    passes = passes_needed(vectors.count(), cosine, recall)
-    keyed = vectors.select("vector_id", "length", "vector", F.posexplode(_keys(passes, seed)("vector")).alias("pass", "key"))
-    order = ["length", "pass", "key", "vector_id"]
-    links = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("length", "pass", "vector_id", "vector").mapInArrow(_compare_neighbours(cosine), "a long, b long")
-    groups = connected_components(links).select(F.col("node").alias("vector_id"), "component")
-
+    groups = _groups(vectors, cosine, recall, seed).select(F.col("node").alias("vector_id"), "component")
     members = vectors.join(groups, "vector_id")
     centre = members.where("vector_id = component").select("component", F.col("vector").alias("centre"))
     half = math.cos(math.acos(cosine) / 2) + 1e-9

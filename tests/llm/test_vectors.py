@@ -73,6 +73,20 @@ def test_links_and_groups(spark, monkeypatch, sizes):
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i in range(n, n + len(ODD)))
 
 
+def test_pairs_among_dense_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "WINDOW", 16)
+    rng = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    dense = unit(np.sqrt(3) * unit(rng.standard_normal(64)) + unit(rng.standard_normal((1000, 64))))  # cosines of about 0.75
+    other = unit(rng.standard_normal((2000, 64)))
+    twins = unit(dense[:300] + 0.45 * unit(rng.standard_normal((300, 64))))
+    data = np.concatenate([dense, other, twins])
+    near = np.triu(data @ data.T >= 0.9, 1)
+    assert near.sum() > 200
+    component = {r.vec_id: r.component_id for r in vector_duplicates.near_duplicate_vectors(table(spark, data)).collect()}
+    assert np.mean([component[a] == component[b] for a, b in np.argwhere(near).tolist()]) >= 0.97
+
+
 def test_no_vectors(spark):
     assert vector_duplicates.near_duplicate_vectors(table(spark, [])).collect() == []
     rows = vector_duplicates.near_duplicate_vectors(table(spark, [[1, 2], [1, 2], [2, 4], [5]])).collect()
