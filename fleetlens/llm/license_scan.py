@@ -6,14 +6,19 @@ the gaps between anchors are aligned the same way, down to gaps without anchors
 of their own, where only words next to an anchor match. The share of the
 template's words that match is its coverage; changed, added and missing words
 lower it but do not hide a notice.
+
+Only stretches that hold enough of a template's words, in whatever order, are
+aligned with it. Their words are counted in a window that slides over the text,
+so a notice is found whatever else the text holds.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,8 +27,6 @@ from pyspark.sql import functions as F
 from fleetlens.llm.license_texts import NOTICES, TEXTS
 
 WORD = re.compile(r"\w+")
-#: Letters of the words that lead to a template.
-TELLING = 5
 
 
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -75,29 +78,41 @@ class LicenseScanner:
     def __init__(self, templates: Mapping[str, str], coverage: float):
         self.coverage = coverage
         self.templates = {n: [w.lower() for w in WORD.findall(t)] for n, t in templates.items()}
-        self.telling = {n: {w for w in t if len(w) >= TELLING} or set(t) for n, t in self.templates.items()}
-        self.leads = set().union(*self.telling.values())
+        self.bags = {n: Counter(t) for n, t in self.templates.items()}
+
+    def _stretches(self, words: list[str], name: str, needed: int) -> Iterator[tuple[int, int]]:
+        """Stretches of a text such that each notice lies in one as a whole,
+        with up to half the template's length of added words."""
+        template, bag = self.templates[name], self.bags[name]
+        width, step = len(template) + 2 * (len(template) // 4 + 2), len(template) // 16 + 1
+        places = [i for i, w in enumerate(words) if w in bag]
+        inside: Counter[str] = Counter()
+        shared = first = 0
+        last = -step
+        for i in places:
+            inside[words[i]] += 1
+            shared += inside[words[i]] <= bag[words[i]]
+            while places[first] <= i - width:
+                w = words[places[first]]
+                shared -= inside[w] <= bag[w]
+                inside[w] -= 1
+                first += 1
+            if shared >= needed and i >= last + step:
+                yield max(0, i - width + 1), i + step
+                last = i
 
     def scan(self, text: str) -> list[dict]:
         """Notices in a text, none overlapping; of overlapping ones the one
         with more matching words stays."""
         words = [w.lower() for w in WORD.findall(text)]
-        leads: dict[str, list[int]] = {}
-        for i, w in enumerate(words):
-            if w in self.leads:
-                leads.setdefault(w, []).append(i)
-        found = []
-        for name, template in self.templates.items() if leads else ():
-            telling = [w for w in self.telling[name] if w in leads]
-            # Too few of its words anywhere: it can't be covered.
-            if len(self.telling[name]) - len(telling) > (1 - self.coverage) * len(template) or not telling:
+        held, found = Counter(words), []
+        for name, template in self.templates.items():
+            needed = max(1, math.ceil(self.coverage * len(template) - 1e-9))
+            if len(words) < needed or sum(min(n, held[w]) for w, n in self.bags[name].items()) < needed:
                 continue
-            rarest = min(telling, key=lambda w: (len(leads[w]), -len(w), w))
-            at, room = template.index(rarest), len(template) // 4 + 2
-            for p in leads[rarest]:
-                start = max(0, p - at - room)
-                pairs = align(words[start : p + len(template) - at + room], template)
-                if pairs and len(pairs) >= self.coverage * len(template):
+            for start, end in self._stretches(words, name, needed):
+                pairs = align(words[start:end], template)
+                if len(pairs) >= needed:
                     found.append((-len(pairs), len(template), name, start + pairs[0][0], start + pairs[-1][0] + 1))
         if not found:
             return []

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 from functools import lru_cache
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetlens.llm.license_scan import align, scan_licenses
+from fleetlens.llm.license_scan import LicenseScanner, align, scan_licenses
 from fleetlens.llm.license_texts import NOTICES, TEXTS
 
 side = st.lists(st.sampled_from("abcdefgh"), max_size=14)
@@ -51,3 +52,14 @@ def test_planted_notices(spark, documents):
     exact = [x for r in rows if r.doc_id % 3 == 1 and r.doc_id > 3 for x in r.licenses]
     assert all(x.coverage == 1 for x in exact)
     assert scan_licenses(documents([])).collect() == []
+
+
+def test_notices_beside_their_words():
+    scanner = LicenseScanner(NOTICES | TEXTS, 0.8)
+    mit = next(t for n, t in TEXTS.items() if "NONINFRINGEMENT" in t.upper() and n.upper().startswith("MIT"))
+    hyphen = re.sub("noninfringement", "NON-INFRINGEMENT", mit, flags=re.I)
+    name = scanner.scan(mit)[0]["license"]
+    assert [x["license"] for x in scanner.scan(f"{mit}\n\n{hyphen}")] == [name, name]
+    notice = "Distributed under the MIT License."
+    alone = [x["license"] for x in scanner.scan(notice)]
+    assert alone and [x["license"] for x in scanner.scan("Released in 2019 " + "and so on " * 50 + notice)] == alone
