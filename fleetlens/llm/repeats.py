@@ -26,12 +26,15 @@ document ids do no harm.
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from fleetlens.llm.storage import as_struct, carried, discard, materialize
 from fleetlens.llm.suffix_array import suffix_array
@@ -44,6 +47,11 @@ SLICE = 1 << 18
 #: Symbols sorted at once, where groups are smaller than that.
 BATCH = 1 << 15
 
+#: A word, with the marks inside it.
+WORD = re.compile(r"\w+(?:[^\w\s]+\w+)*")
+#: Bytes that stand for a word where words are compared.
+WORD_BYTES = 4
+
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -340,3 +348,42 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, max_g
     rows = rows.join(found, ["text_a", "text_b"], "left").withColumn("cut", _cut_out(length, whole_characters)(repeating, "found"))
     kept, removed = F.coalesce("cut.kept", content), F.coalesce("cut.removed", F.array().cast("array<struct<start: bigint, end: bigint>>"))
     return rows.select(*carried(docs, "kept", "removed"), kept.alias("kept"), removed.alias("removed"))
+
+
+@F.arrow_udf(BinaryType())
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """Each text as a string of checksums of its words."""
+    words = [WORD.findall(t.as_py() or "") for t in texts]
+    known = pa.array([w for ws in words for w in ws], pa.string()).dictionary_encode()
+    codes = np.array([zlib.crc32(w.encode()) for w in known.dictionary.to_pylist()], np.uint32)[known.indices.to_numpy()]
+    ends = np.cumsum([len(w) for w in words])
+    return pa.array([codes[e - len(w) : e].tobytes() for w, e in zip(words, ends)], pa.binary())
+
+
+@F.arrow_udf(StringType())
+def _cut_words(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """Cut spans of word codes out of the texts they come from."""
+    out = []
+    for text, spans in zip(texts.to_pylist(), removed.to_pylist()):
+        if text is not None:
+            places, parts, at = [m.span() for m in WORD.finditer(text)], [], 0
+            for s in spans:
+                parts.append(text[at : places[-(-s["start"] // WORD_BYTES)][0]])
+                at = places[s["end"] // WORD_BYTES - 1][1]
+            text = "".join(parts) + text[at:]
+        out.append(text)
+    return pa.array(out, pa.string())
+
+
+def remove_repeated_words(docs: DataFrame, text: str = "text", words: int = 51) -> DataFrame:
+    """Cut every passage of at least so many ``words`` that occurs more than
+    once in the corpus out of ``text``, however short the words are.
+
+    Passages are equal if their words are; spaces and marks between words do
+    not count. Returns the columns of ``docs``."""
+    rows = docs.select(as_struct(docs).alias("row"), F.col(text).alias("content"))
+    rows = materialize(rows.withColumn("codes", _word_codes("content")), "word-codes")
+    found = remove_repeats(rows, "codes", words * WORD_BYTES)
+    repeating = F.size("removed") > 0
+    cut = F.when(repeating, _cut_words(F.when(repeating, F.col("content")), "removed")).otherwise(F.col("content"))
+    return found.select(*((cut if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns))

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from fleetlens.llm import repeats
 from fleetlens.llm.suffix_array import suffix_array
 
@@ -79,3 +80,15 @@ def test_cuts_through_characters(spark, documents):
     kept = lambda **how: sorted(bytes(r.kept) for r in repeats.remove_repeats(docs, length=40, **how).collect())
     assert kept() == ["whole é".encode(), b"x\xc3", b"y\xc4"]
     assert kept(whole_characters=True) == ["whole é".encode(), b"x", b"y"]
+
+
+def test_passages_of_short_words(spark, documents):
+    rng = random.Random(5)
+    some = lambda n: " ".join("".join(rng.choice("aeinorst") for _ in range(rng.randint(3, 5))) for _ in range(n))
+    long, short = some(51), some(50)
+    assert len(long) < 400
+    own = [some(40) for _ in range(8)]
+    texts = [f"{own[0]} é {long}. {own[1]}", f"{own[2]} {long}, {own[3]}", f"{own[4]} {short} {own[5]}", f"{own[6]} {short} {own[7]}", None, ""]
+    rows = corpus_pipeline.cut_repeated_passages(spark, documents(texts), "").orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [f"{own[0]} é . {own[1]}", f"{own[2]} , {own[3]}", *texts[2:]]
+    assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in rows)
