@@ -52,6 +52,14 @@ def test_checksums_and_context(spark, documents):
     assert new == [[("iban", 1.0)], [], [("national_id", 0.5)], [], [("iban", 0.8)]]
 
 
+def test_accounts_before_capitals(spark, documents):
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    texts = [f"to {a}{b}" for a in accounts for b in (" BIC COBADEFFXXX", " BY MAY", " 12", "")] + [" ".join(accounts)]
+    rows = find_personal_data(documents(texts)).orderBy("doc_id").collect()
+    found = [[texts[r.doc_id][s.start : s.end] for s in r.personal_data if s.kind == "iban"] for r in rows]
+    assert found == [[a] for a in accounts for _ in range(4)] + [accounts]
+
+
 def test_masking(spark, documents):
     texts = [None, "", "nothing 12", "Write a@b.org or +49 30 1234567, card 4111-1111-1111-1111", "é a@b.org"]
     rows = mask_personal_data(documents(texts)).orderBy("doc_id").collect()
