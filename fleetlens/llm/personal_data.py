@@ -74,15 +74,24 @@ _SPAN = "struct<kind: string, start: int, end: int, score: double>"
 
 
 def _matches(text: Column, kind: Kind) -> Column:
-    """(before, value) for each match, and one without a value at the end."""
-    return F.zip_with(
+    """(before, value, score) for each match, and one without a value at the
+    end. The score is 0 if the match isn't confirmed."""
+    pieces = F.zip_with(
         F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda b, v: F.struct(b.alias("before"), v.alias("value"))
     )
 
+    def scored(pieces: Column) -> Column:
+        return F.transform(pieces, lambda m, i: F.struct(m["before"].alias("before"), m["value"].alias("value"), _score(pieces, m, i, kind).alias("score")))
 
-def _score(match: Column, kind: Kind) -> Column:
-    """Score of a match, or 0 if it isn't confirmed."""
-    nearby = F.right(match["before"], F.lit(NEARBY))
+    # As an element of an array the pieces are made once, not for each match.
+    return F.transform(F.array(pieces), scored)[0]
+
+
+def _score(pieces: Column, match: Column, at: Column, kind: Kind) -> Column:
+    # Matches have two characters or more, so these reach far enough back.
+    count = F.least(at, F.lit(NEARBY // 2))
+    earlier = F.transform(F.slice(pieces, at - count + 1, count), lambda m: F.right(F.concat(m["before"], m["value"]), F.lit(NEARBY)))
+    nearby = F.right(F.concat(F.array_join(earlier, ""), F.right(match["before"], F.lit(NEARBY))), F.lit(NEARBY))
     context = F.when(F.rlike(nearby, F.lit(rf"(?i)\b(?:{kind.context})")), CONTEXT).otherwise(0.0)
     return F.when(match["value"].isNotNull() & kind.confirm(match["value"]), kind.score + context).otherwise(0.0)
 
@@ -97,7 +106,7 @@ def _spans(text: Column, kind: Kind) -> Column:
 
     starts = F.aggregate(matches, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), add, lambda s: s["starts"])
     spans = F.zip_with(
-        matches, starts, lambda m, at: F.struct(F.lit(kind.name).alias("kind"), at.alias("start"), (at + F.length(m["value"])).alias("end"), _score(m, kind).alias("score"))
+        matches, starts, lambda m, at: F.struct(F.lit(kind.name).alias("kind"), at.alias("start"), (at + F.length(m["value"])).alias("end"), m["score"].alias("score"))
     )
     return F.when(_possible(text, kind), F.filter(spans, lambda s: s["score"] >= REPORTED)).otherwise(none)
 
@@ -129,7 +138,7 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         content = F.col(text)
         tag = F.lit(f"<{kind.name.upper()}>")
         parts = F.transform(
-            _matches(content, kind), lambda m: F.concat(m["before"], F.when(_score(m, kind) >= REPORTED, tag).otherwise(F.coalesce(m["value"], F.lit(""))))
+            _matches(content, kind), lambda m: F.concat(m["before"], F.when(m["score"] >= REPORTED, tag).otherwise(F.coalesce(m["value"], F.lit(""))))
         )
         masked = masked.withColumn(text, F.when(_possible(content, kind), F.array_join(parts, "")).otherwise(content))
     return masked

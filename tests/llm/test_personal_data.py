@@ -60,6 +60,14 @@ def test_accounts_before_capitals(spark, documents):
     assert found == [[a] for a in accounts for _ in range(4)] + [accounts]
 
 
+def test_context_reaches_over_matches(spark, documents):
+    texts = ["Social security: 123-45-6789, 234-56-7890", "ssn 123-45-6789 " + "x" * 30 + " 234-56-7890"]
+    rows = find_personal_data(documents(texts)).orderBy("doc_id").collect()
+    assert [[s.start for s in r.personal_data if s.kind == "national_id"] for r in rows] == [[17, 30], [4]]
+    masked = [r.text for r in mask_personal_data(documents(texts)).orderBy("doc_id").collect()]
+    assert masked == ["Social security: <NATIONAL_ID>, <NATIONAL_ID>", "ssn <NATIONAL_ID> " + "x" * 30 + " 234-56-7890"]
+
+
 def test_masking(spark, documents):
     texts = [None, "", "nothing 12", "Write a@b.org or +49 30 1234567, card 4111-1111-1111-1111", "é a@b.org"]
     rows = mask_personal_data(documents(texts)).orderBy("doc_id").collect()
