@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.byte_pairs import decode_tokens, encode_tokens
+from fleetlens.llm.exact_duplicates import exact_duplicates
+from fleetlens.llm.hard_negatives import hard_negatives
 from fleetlens.llm.license_scan import scan_licenses
 from fleetlens.llm.packing import packed_sequences, token_pieces
+from fleetlens.llm.periodic_runs import collapse_runs
 from fleetlens.llm.personal_data import find_personal_data
 from fleetlens.llm.repeats import remove_repeats
 from fleetlens.llm.sharding import mixed_shards
@@ -122,10 +125,51 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("doc_id", *counts, F.sha2(listed(settled), 256).alias("base_sha256"), listed(spans).alias("spans"))
 
 
+def _whole_numbers(vector: str = "embedding") -> Column:
+    """Components rounded down to 1/256, as whole numbers; null where they are
+    not finite."""
+    return F.transform(F.col(vector).cast("array<double>"), lambda x: F.when(F.abs(x) < float("inf"), F.floor(x * 256)).cast("double"))
+
+
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five vectors with the largest inner product for every fiftieth
     embedding, over components rounded down to 1/256."""
-    vectors = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    scaled = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x * 256)).cast("double"))
-    found = largest_inner_products(vectors.withColumn("embedding", scaled), F.col("vec_id") % 50 == 0, 5)
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", _whole_numbers().alias("embedding"))
+    found = largest_inner_products(vectors, F.col("vec_id") % 50 == 0, 5)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def identical_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents whose texts are equal but for white space. The half
+    with smaller numbers counts as the corpus, the rest as new."""
+    docs = _documents(spark, root).select("doc_id", "text")
+    middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    rows = exact_duplicates(docs, F.col("doc_id") <= F.lit(middle))
+    return rows.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("text_digest")).alias("text_sha256"))
+
+
+def repeating_documents(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each of ``docs``: how many, the longest one,
+    and digests of all runs and of the text that keeps one period of each."""
+    rows = collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    rows = rows.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return rows.select(
+        "doc_id",
+        "n_runs",
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of the five best positives of every
+    hundredth vector, over components rounded down to 1/256."""
+    found = hard_negatives(vectors.select("vec_id", _whole_numbers().alias("embedding"), "label"), F.col("vec_id") % 100 == 0)
+    scores = {c: F.col(c).cast("long") for c in ("positive_score", "negative_score")}
+    return found.withColumns(scores).select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
