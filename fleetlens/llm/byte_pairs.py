@@ -4,11 +4,16 @@ The ranks come from a local file. Very long texts are cut before encoding, but
 only where the split pattern starts a new match whatever surrounds the place,
 so the tokens are those of the whole text. Decoding joins the tokens' bytes and
 never goes through a string, as a token may end inside a character.
+
+White space has no such places, and the pattern can't take millions of its
+characters at once. There a match is known without the pattern: all of the white
+space, but for its last character if more text follows.
 """
 
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +25,8 @@ from pyspark.sql import functions as F
 
 #: The split pattern that the rank files of this family were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Takes any text as a single match.
+WHOLE = r"[\s\S]+"
 #: Characters after which a text is cut at the next safe place.
 PART = 1 << 16
 
@@ -27,7 +34,6 @@ PART = 1 << 16
 # share one.
 _SAFE = regex.compile(r"(?<=[\p{L}\p{N}\p{P}])(?=[ \n])|(?<=\p{L})(?=\p{N})|(?<=\p{N})(?=\p{L})")
 
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a rank file, which has a base64 token and its rank in
     each line."""
@@ -35,7 +41,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def load_encoding(path: str, pattern: str = PATTERN) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=read_ranks(path), special_tokens={})
 
@@ -45,17 +51,27 @@ def _token_bytes(path: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(path).items()}
 
 
-def text_parts(text: str) -> list[str]:
-    """Cut a text into parts that can be encoded one by one. A part is longer
-    than ``PART`` only where no safe place follows sooner."""
-    parts, start = [], 0
-    while len(text) - start > PART:
-        cut = _SAFE.search(text, start + PART)
+def _cut(text: str, start: int, end: int) -> Iterator[str]:
+    while end - start > PART:
+        cut = _SAFE.search(text, start + PART, end)
         if not cut:
             break
-        parts.append(text[start : cut.start()])
+        yield text[start : cut.start()]
         start = cut.start()
-    return [*parts, text[start:]]
+    yield text[start:end]
+
+
+def text_parts(text: str) -> Iterator[tuple[str, bool]]:
+    """Cut a text into parts that can be encoded one by one, and tell of each
+    whether it is a single match: very long white space. Another part is longer
+    than ``PART`` only where no safe place follows sooner."""
+    start = 0
+    for space in regex.finditer(rf"\p{{White_Space}}{{{PART},}}+", text) if len(text) > PART else ():
+        if space.start() > start:
+            yield from ((part, False) for part in _cut(text, start, space.start()))
+        start = space.end() - (space.end() < len(text))
+        yield text[space.start() : start], True
+    yield from ((part, False) for part in _cut(text, start, len(text)))
 
 
 def encode_tokens(docs: DataFrame, ranks: str, text: str = "text", pattern: str = PATTERN) -> DataFrame:
@@ -68,12 +84,12 @@ def encode_tokens(docs: DataFrame, ranks: str, text: str = "text", pattern: str
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoding = load_encoding(ranks, pattern)
+        encodings = {single: load_encoding(ranks, WHOLE if single else pattern) for single in (False, True)}
         ids, ends = [np.zeros(0, np.int32)], [0]
         for value in texts:
             size = 0
-            for part in text_parts(value.as_py() or ""):
-                ids.append(np.array(encoding.encode_ordinary(part), np.int32))
+            for part, single in text_parts(value.as_py() or ""):
+                ids.append(np.array(encodings[single].encode_ordinary(part), np.int32))
                 size += len(ids[-1])
             ends.append(ends[-1] + size)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))

@@ -19,7 +19,7 @@ from fleetlens.llm.license_scan import scan_licenses
 from fleetlens.llm.packing import packed_sequences, token_pieces
 from fleetlens.llm.periodic_runs import collapse_runs
 from fleetlens.llm.personal_data import find_personal_data
-from fleetlens.llm.repeats import remove_repeats
+from fleetlens.llm.repeats import remove_repeats, repeated_word_passages
 from fleetlens.llm.sharding import mixed_shards
 from fleetlens.llm.simhash import near_duplicates, with_fingerprint
 from fleetlens.llm.toxicity import score_toxicity, train_toxicity
@@ -99,12 +99,16 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Cut every passage of 400 bytes or more that occurs twice in the corpus
-    out of all documents."""
-    rows = remove_repeats(_documents(spark, root).select("doc_id", "text"), length=REPEATED_BYTES)
+    out of all documents. Repeated passages of over 50 words are counted too,
+    since short words can make them less than 400 bytes."""
+    docs = _documents(spark, root).select("doc_id", "text")
+    rows = remove_repeats(docs, length=REPEATED_BYTES)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return rows.select(
+    rows = rows.select(
         "doc_id", F.length(_utf8()).cast("long").alias("n_bytes"), removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+    passages = repeated_word_passages(docs, words=51).select("doc_id", "n_repeated_passages")
+    return rows.join(passages, "doc_id")
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

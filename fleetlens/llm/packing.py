@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -27,7 +28,7 @@ from fleetlens.llm.storage import as_struct, carried, materialize
 #: Pieces packed together. The last sequence of a group may stay half empty,
 #: one in several thousand.
 GROUP = 1 << 14
-#: Words, and parts of words, whose ids a task remembers.
+#: Words, and parts of words, whose ids a worker remembers.
 REMEMBERED = 500_000
 #: Punctuation that mostly follows a word.
 MARKS = ",.;:!?$%&*#|"
@@ -92,6 +93,13 @@ class WordEncoder:
         return [b"".join([known[w] for w in t]) for t in texts]
 
 
+@lru_cache(maxsize=2)
+def load_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, which know most words
+    from earlier ones."""
+    return WordEncoder(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", length: int = 2048, end: int = 0) -> DataFrame:
     """Token ids of each whole text and the id ``end``, in pieces of at most
     ``length`` tokens.
@@ -108,7 +116,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", length: in
     mark = np.array([end], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = load_encoder(tokenizer)
         gc.disable()  # no cycles arise here, and looking for them among all known words takes long
         try:
             yield from pieces(encoder, batches)

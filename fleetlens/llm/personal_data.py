@@ -70,6 +70,9 @@ NEARBY = 40
 #: Score from which a match is reported.
 REPORTED = 0.5
 
+#: Matches whose places are added up at once.
+BLOCK = 256
+
 _SPAN = "struct<kind: string, start: int, end: int, score: double>"
 
 
@@ -96,18 +99,37 @@ def _score(pieces: Column, match: Column, at: Column, kind: Kind) -> Column:
     return F.when(match["value"].isNotNull() & kind.confirm(match["value"]), kind.score + context).otherwise(0.0)
 
 
+def _running(items: Column, first: Column, before: object, size: object) -> Column:
+    """``first`` plus the sizes of all earlier items and what lies before its
+    own value, for each item. A list grows by copying it, so this is for short
+    ones."""
+
+    def add(state: Column, item: Column) -> Column:
+        return F.struct((state["at"] + size(item)).alias("at"), F.concat(state["starts"], F.array(state["at"] + before(item))).alias("starts"))
+
+    return F.aggregate(items, F.struct(first.alias("at"), F.array().cast("array<int>").alias("starts")), add, lambda s: s["starts"])
+
+
+def _starts(matches: Column) -> Column:
+    """Where the value of each match begins: running sums within blocks, on
+    top of running sums of the blocks."""
+    before = lambda m: F.length(m["before"])
+    size = lambda m: F.length(m["before"]) + F.coalesce(F.length(m["value"]), F.lit(0))
+    blocks = F.transform(F.sequence(F.lit(1), F.size(matches), F.lit(BLOCK)), lambda i: F.slice(matches, i, BLOCK))
+    sums = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda n, m: n + size(m)))
+    offsets = _running(sums, F.lit(0), lambda n: F.lit(0), lambda n: n)
+    return F.flatten(F.zip_with(blocks, offsets, lambda b, at: _running(b, at, before, size)))
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     none = F.array().cast(f"array<{_SPAN}>")
-    matches = _matches(text, kind)
 
-    def add(state: Column, match: Column) -> Column:
-        start = state["at"] + F.length(match["before"])
-        return F.struct((start + F.coalesce(F.length(match["value"]), F.lit(0))).alias("at"), F.concat(state["starts"], F.array(start)).alias("starts"))
+    def placed(matches: Column) -> Column:
+        return F.zip_with(
+            matches, _starts(matches), lambda m, at: F.struct(F.lit(kind.name).alias("kind"), at.alias("start"), (at + F.length(m["value"])).alias("end"), m["score"].alias("score"))
+        )
 
-    starts = F.aggregate(matches, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), add, lambda s: s["starts"])
-    spans = F.zip_with(
-        matches, starts, lambda m, at: F.struct(F.lit(kind.name).alias("kind"), at.alias("start"), (at + F.length(m["value"])).alias("end"), m["score"].alias("score"))
-    )
+    spans = F.transform(F.array(_matches(text, kind)), placed)[0]  # makes the matches once
     return F.when(_possible(text, kind), F.filter(spans, lambda s: s["score"] >= REPORTED)).otherwise(none)
 
 

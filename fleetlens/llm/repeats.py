@@ -352,35 +352,50 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, max_g
 
 @F.arrow_udf(BinaryType())
 def _word_codes(texts: pa.Array) -> pa.Array:
-    """Each text as a string of checksums of its words."""
-    words = [WORD.findall(t.as_py() or "") for t in texts]
-    known = pa.array([w for ws in words for w in ws], pa.string()).dictionary_encode()
-    codes = np.array([zlib.crc32(w.encode()) for w in known.dictionary.to_pylist()], np.uint32)[known.indices.to_numpy()]
-    ends = np.cumsum([len(w) for w in words])
-    return pa.array([codes[e - len(w) : e].tobytes() for w, e in zip(words, ends)], pa.binary())
+    """Each text as a string of checksums of its words. Words are read one by
+    one, as those of a whole batch would take several times its size."""
+    code = lambda m: zlib.crc32(m.group().encode())
+    return pa.array([np.fromiter(map(code, WORD.finditer(t.as_py() or "")), np.uint32).tobytes() for t in texts], pa.binary())
 
 
 @F.arrow_udf(StringType())
 def _cut_words(texts: pa.Array, removed: pa.Array) -> pa.Array:
     """Cut spans of word codes out of the texts they come from."""
     out = []
-    for text, spans in zip(texts.to_pylist(), removed.to_pylist()):
+    for value, spans in zip(texts, removed):
+        text = value.as_py()
         if text is not None:
-            places, parts, at = [m.span() for m in WORD.finditer(text)], [], 0
-            for s in spans:
-                parts.append(text[at : places[-(-s["start"] // WORD_BYTES)][0]])
-                at = places[s["end"] // WORD_BYTES - 1][1]
+            places = np.fromiter((x for m in WORD.finditer(text) for x in m.span()), np.int64).reshape(-1, 2)
+            parts, at = [], 0
+            for s in spans.as_py():
+                parts.append(text[at : places[-(-s["start"] // WORD_BYTES), 0]])
+                at = places[s["end"] // WORD_BYTES - 1, 1]
             text = "".join(parts) + text[at:]
         out.append(text)
     return pa.array(out, pa.string())
 
 
+def repeated_word_passages(docs: DataFrame, text: str = "text", words: int = 51) -> DataFrame:
+    """Add ``n_repeated_passages`` long (in place of a column of that name):
+    how many passages of at least so many ``words`` each text shares with
+    another place in the corpus, however short the words are.
+
+    Overlapping passages count as one. Passages are equal if their words are;
+    spaces and marks between words do not count. Null and empty texts have none,
+    and an empty table gives an empty result.
+    """
+    rest = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "n_repeated_passages"]
+    rows = materialize(docs.select(F.struct(*rest).alias("row"), _word_codes(F.col(text)).alias("codes")), "word-codes")
+    found = remove_repeats(rows, "codes", words * WORD_BYTES)
+    return found.select("row.*", F.size("removed").cast("long").alias("n_repeated_passages"))
+
+
 def remove_repeated_words(docs: DataFrame, text: str = "text", words: int = 51) -> DataFrame:
     """Cut every passage of at least so many ``words`` that occurs more than
     once in the corpus out of ``text``, however short the words are.
 
     Passages are equal if their words are; spaces and marks between words do
-    not count. Returns the columns of ``docs``."""
+    not count. Returns the columns of ``docs``; null texts stay null."""
     rows = docs.select(as_struct(docs).alias("row"), F.col(text).alias("content"))
     rows = materialize(rows.withColumn("codes", _word_codes("content")), "word-codes")
     found = remove_repeats(rows, "codes", words * WORD_BYTES)

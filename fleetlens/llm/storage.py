@@ -17,10 +17,13 @@ from fleetlens.functions.checkpoint import checkpoint_dir
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. A session without one (tests, a
-    single machine) gets a new temporary folder."""
+    """The session's checkpoint folder. A session without one gets a new
+    temporary folder, but only on a single machine: the executors of a cluster
+    would each write to a disk of their own."""
     folder = checkpoint_dir(spark)
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
         folder = checkpoint_dir(spark)
     return folder

@@ -89,8 +89,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of each class that hold a word, summed over a batch."""
     for batch in batches:
         counts = (Counter(), Counter())
-        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            counts[toxic].update({w.lower() for w in WORD.findall(text or "")})
+        for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
+            counts[toxic].update({w.lower() for w in WORD.findall(text.as_py() or "")})
         words = list(counts[0].keys() | counts[1].keys())
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), *(pa.array([c[w] for w in words], pa.int64()) for c in counts)], names=["word", "clean", "toxic"])
 
@@ -117,11 +117,11 @@ def _logistic(x: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> tuple[floa
     return float(max(weights[0], 0.0)), float(weights[1])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", max_labels: int = 200_000, max_words: int = 50_000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", max_labels: int = 200_000) -> ToxicityModel:
     """Learn a model from ``labels`` (``key``, ``toxic`` 0 or 1).
 
-    At most ``max_labels`` labels are used, chosen by a hash of their key, and
-    the ``max_words`` surest words; both bound what goes to every executor.
+    At most ``max_labels`` labels are used, chosen by a hash of their key. This
+    also bounds the words that go to every executor.
     Keys or labels that are null are passed over, a key labelled twice is
     toxic if any label says so. Without a toxic or a clean text the model
     gives all texts the same score.
@@ -139,7 +139,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key:
         rows = counts.where("toxic > 1").withColumns({"t": F.col("toxic") + PRIOR * F.least(seen * share, F.lit(1.0)), "c": F.col("clean") + PRIOR * F.least(seen * (1 - share), F.lit(1.0))})
         odds = F.log(F.col("t") / (sums.toxic - F.col("t") + 1)) - F.log(F.col("c") / (sums.clean - F.col("c") + 1))
         rows = rows.withColumn("odds", odds).withColumn("sure", F.col("odds") / F.sqrt(1 / F.col("t") + 1 / F.col("c")))
-        rows = rows.where(F.col("sure") > SURE).orderBy(F.desc("sure"), "word").limit(max_words).select("word", "odds", "t", "c").collect()
+        rows = rows.where(F.col("sure") > SURE).select("word", "odds", "t", "c").collect()
         words = {r.word: r.odds for r in rows}
         t, c = sum(r.t for r in rows) / sums.toxic, sum(r.c for r in rows) / sums.clean
         rest = math.log(max(1 - t, 1e-3)) - math.log(max(1 - c, 1e-3))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from fleetlens.llm.personal_data import find_personal_data, mask_personal_data
 
@@ -73,3 +74,11 @@ def test_masking(spark, documents):
     rows = mask_personal_data(documents(texts)).orderBy("doc_id").collect()
     assert [r.text for r in rows] == [None, "", "nothing 12", "Write <EMAIL> or <PHONE>, card <CARD>", "é <EMAIL>"]
     assert mask_personal_data(documents([])).collect() == find_personal_data(documents([])).collect() == []
+
+
+def test_many_addresses_in_one_text(spark, documents):
+    text = "write to ann@example.org, " * 100_000  # made up
+    begin = time.monotonic()
+    spans = find_personal_data(documents([text])).first().personal_data
+    assert time.monotonic() - begin < 60
+    assert [(s.start, s.end) for s in spans] == [(26 * i + 9, 26 * i + 24) for i in range(100_000)]
