@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import availability as av
-from fleetlens.operators import jobs, scoping, sessions, statements, storage
+from fleetlens.operators import collection, configuration, jobs, plan_texts, recovery, scoping, sessions, statements, storage
 from fleetlens.operators import workload as wl
 from fleetlens.sources.telemetry import Telemetry
 
@@ -85,10 +85,22 @@ def container_scope(
 
 
 def latest_capture(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    out = scoping.latest_capture(_t(spark, root).session_samples, as_of)
+    t = _t(spark, root)
+    captures = t.captures.filter("view = 'session_samples'")
+    out = scoping.latest_capture(t.session_samples, as_of, captures=captures)
     return out.select("db", "captured_at", "inst_id", "sid", "serial_no", "status", "username", "sql_id")
 
 
+def cpu_by_user(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.cpu_by_user(_t(spark, root).session_samples)
+
+
+def collection_status(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    t = _t(spark, root)
+    views = ("session_samples", "sql_cursors", "instance_states", "container_states", "storage_files")
+    return collection.collection_status({v: getattr(t, v) for v in views}, as_of)
+
+
 # Storage ----------------------------------------------------------------
 
 def datafile_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -154,6 +166,20 @@ def redo_sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
     return av.redo_sequence_gaps(_t(spark, root).log_switches)
 
 
+def configuration_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return configuration.configuration_changes(t.instance_states, t.container_states, t.storage_files)
+
+
+def restore_chain(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return recovery.restore_chain(_t(spark, root).backup_jobs, as_of)
+
+
+def recovery_readiness(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    t = _t(spark, root)
+    return recovery.recovery_readiness(t.instance_states, t.backup_jobs, t.flashback_log, t.archived_logs, as_of)
+
+
 # Scheduler jobs ---------------------------------------------------------
 
 def failed_job_runs(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 3) -> DataFrame:
@@ -172,6 +198,10 @@ def job_failure_streaks(spark: SparkSession, root: str) -> DataFrame:
     return jobs.job_failure_streaks(_t(spark, root).job_runs)
 
 
+def missed_job_runs(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return jobs.missed_job_runs(_t(spark, root).job_runs, as_of)
+
+
 # Statements -------------------------------------------------------------
 
 def plan_history(spark: SparkSession, root: str, sql_ids: list[str] | None = None) -> DataFrame:
@@ -183,13 +213,18 @@ def plan_history(spark: SparkSession, root: str, sql_ids: list[str] | None = Non
 
 def plan_lookup(spark: SparkSession, root: str, sql_ids: list[str] | None = None, as_of: str = AS_OF) -> DataFrame:
     t = _t(spark, root)
-    return statements.plan_lookup(sql_ids, t.sql_cursors, t.sql_stat_deltas, as_of)
+    return statements.plan_lookup(sql_ids, t.sql_cursors, t.sql_stat_deltas, as_of, t.cursor_plans, t.history_plans)
 
 
 def plan_regressions(spark: SparkSession, root: str) -> DataFrame:
     return statements.plan_regressions(_t(spark, root).sql_stat_deltas)
 
 
+def plan_differences(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return plan_texts.plan_differences(t.sql_stat_deltas, t.cursor_plans, t.history_plans)
+
+
 def new_sql_statements(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 7) -> DataFrame:
     t = _t(spark, root)
     return statements.new_sql_statements(t.sql_stat_deltas, t.snapshots, as_of, days)
@@ -271,6 +306,15 @@ def activity_report_global(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def activity_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return wl.activity_breakdown(wl.activity_requests(t.report_requests, t.container_states), t.session_samples)
+
+
+def advisor_finding_summary(spark: SparkSession, root: str) -> DataFrame:
+    return wl.advisor_finding_summary(_t(spark, root).advisor_tasks)
+
+
 def advisor_reports(spark: SparkSession, root: str) -> DataFrame:
     """Advisor task names per resolved request; stored findings when
     ``advisor_tasks`` is collected."""

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import current_copies, round_ratio
-from fleetlens.functions.sequences import count_before
+from fleetlens.functions.sequences import count_before, with_next
 from fleetlens.operators.availability import DEFAULT_AS_OF
+from fleetlens.operators.collection import hours_between
 from fleetlens.sources.schemas import HISTORY_KEYS
 
 JOB = ["db", "con_id", "owner", "job_name"]
@@ -116,3 +117,21 @@ def job_failure_streaks(runs: DataFrame) -> DataFrame:
         F.col("best.last.log_date").alias("streak_end"),
         F.coalesce(F.col("current_streak"), F.lit(0)).cast("long").alias("current_streak"),
     )
+
+
+def missed_job_runs(runs: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How long each scheduler job has been silent, and whether that is longer
+    than any earlier pause between its runs.
+
+    Runs are distinct log times, whatever their status. A job with fewer than
+    three runs has no rhythm yet and never counts as stopped.
+    """
+    end = F.lit(as_of).cast("timestamp_ntz")
+    times = runs.filter(F.col("log_date") <= end).select(*JOB, "log_date").distinct()
+    # Day by day, so a job that runs every second stays out of a single task.
+    pauses = with_next(times, JOB, "log_date", [], F.to_date("log_date"))
+    g = pauses.groupBy(*JOB).agg(
+        F.count(F.lit(1)).alias("runs"), F.max("log_date").alias("last_run"), F.max(hours_between("log_date", "next_log_date")).alias("longest_gap_hours")
+    ).withColumn("as_of", end).withColumn("hours_silent", hours_between("last_run", "as_of"))
+    stopped = (F.col("runs") >= 3) & (F.col("hours_silent") > F.col("longest_gap_hours"))
+    return g.select(*JOB, "runs", "last_run", "hours_silent", "longest_gap_hours", stopped.alias("stopped"))

@@ -54,15 +54,23 @@ def container_scope(
 
 
 def latest_capture(
-    df: DataFrame, as_of: str, key: Sequence[str] | None = ROW_KEYS["session_samples"]
+    df: DataFrame, as_of: str, key: Sequence[str] | None = ROW_KEYS["session_samples"],
+    captures: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of each database's newest capture at or before ``as_of``.
 
     The newest capture per database is a tiny aggregate; the semi join back
     is planned by adaptive execution (broadcast when its measured size is
     small, sort-merge otherwise). Later captures never change the result.
+
+    A capture without rows leaves no trace in ``df``. ``captures`` (``db``,
+    ``captured_at``), when given, tells of those too: a database whose newest
+    capture is empty then has no rows, not those of an older one.
     """
     bounded = df.filter(F.col("captured_at") <= F.lit(as_of).cast("timestamp_ntz"))
-    newest = bounded.groupBy("db").agg(F.max("captured_at").alias("captured_at"))
+    times = bounded.select("db", "captured_at")
+    if captures is not None:
+        times = times.unionByName(captures.select("db", "captured_at").filter(F.col("captured_at") <= F.lit(as_of).cast("timestamp_ntz")))
+    newest = times.groupBy("db").agg(F.max("captured_at").alias("captured_at"))
     rows = bounded.join(newest, ["db", "captured_at"], "left_semi")
     return dedup(rows, key) if key else rows

@@ -393,3 +393,26 @@ def instance_load_balance(samples: DataFrame) -> DataFrame:
         (-F.col("top.neg_inst")).alias("busiest_inst"),
         round_ratio(F.col("top.samples") * F.lit(100), F.col("samples")).alias("busiest_pct"),
     )
+
+
+def cpu_by_user(samples: DataFrame) -> DataFrame:
+    """CPU seconds that each user consumed per database and day.
+
+    A session's counter only grows from its logon on, so each capture adds the
+    growth since the one before; a lower counter adds nothing. The first capture
+    adds the whole counter if the session logged on that day, since use on earlier
+    days can't be told apart.
+    """
+    session = ["db", "inst_id", "sid", "serial_no", "logon_time"]
+    rows = dedup(
+        samples.filter(F.col("username").isNotNull() & F.col("cpu_used_centis").isNotNull()).select(
+            "captured_at", *session, "username", "cpu_used_centis"
+        ),
+        ROW_KEYS["session_samples"],
+    )
+    cpu, day = F.col("cpu_used_centis"), F.to_date("captured_at")
+    before = F.lag("cpu_used_centis").over(Window.partitionBy(*session).orderBy("captured_at"))
+    used = F.when(before.isNotNull(), F.greatest(cpu - before, F.lit(0))).when(F.to_date("logon_time") == day, cpu).otherwise(0)
+    # Sessions first: their rows are together already, and are counted without a second pass.
+    each = rows.select(*session, "username", day.alias("day"), used.alias("used")).groupBy(*session, "day", "username").agg(F.sum("used").alias("used"))
+    return each.groupBy("db", "day", "username").agg((F.sum("used") / 100).alias("cpu_sec"), F.count(F.lit(1)).alias("sessions"))

@@ -276,11 +276,13 @@ def plan_lookup(
     cursor_plans: DataFrame | None = None,
     history_plans: DataFrame | None = None,
 ) -> DataFrame:
-    """Plans of many statements at once: from the cursor cache where the
-    statement is cached in its database's newest capture, else from the
-    workload history, tagged with ``plan_source``.
+    """Execution plans of many statements at once, one row per plan line.
 
-    Collected plan line tables, when given, add one row per plan line.
+    Plans come from the cursor cache where the statement is cached in its
+    database's newest capture, else from the workload history; ``plan_source``
+    tells which. Their lines are read from the plan table of that source, or
+    from the other one where only that has them (``text_source``). A plan
+    without stored lines keeps one row with NULL in their place.
     """
     from fleetlens.operators.scoping import latest_capture
 
@@ -303,11 +305,14 @@ def plan_lookup(
         F.lit(None).cast("timestamp_ntz").alias("seen_at")
     ).withColumn("plan_source", F.lit("history"))
     plans = from_cache.unionByName(from_hist)
-    if cursor_plans is None or history_plans is None:
-        return plans
-    lines = cursor_plans.withColumn("plan_source", F.lit("cursor_cache")).unionByName(
-        history_plans.withColumn("plan_source", F.lit("history"))
-    )
-    return plans.join(
-        lines, ["db", "con_id", "sql_id", "plan_hash_value", "plan_source"], "left"
+    plan = ["db", "con_id", "sql_id", "plan_hash_value"]
+    lines = plans.select(*plan, F.lit(0).cast("long").alias("line_no"), F.lit("").alias("line"), F.lit("").alias("text_source")).limit(0)
+    for source, texts in (("cursor_cache", cursor_plans), ("history", history_plans)):
+        if texts is not None:
+            lines = lines.unionByName(texts.select(*plan, "line_no", "line", F.lit(source).alias("text_source")).distinct())
+    held = lines.groupBy(*plan).agg(F.collect_set("text_source").alias("held"))
+    source = F.when(F.array_contains("held", F.col("plan_source")), F.col("plan_source")).otherwise(F.get("held", F.lit(0)))
+    plans = plans.join(held, plan, "left").withColumn("text_source", source).drop("held")
+    return plans.join(lines, [*plan, "text_source"], "left").select(
+        *plan, "plan_source", "seen_at", "text_source", "line_no", "line"
     )

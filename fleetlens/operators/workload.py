@@ -10,6 +10,8 @@ snapshot ids so they meet the statement deltas through an equi-join on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +26,11 @@ DIFF_KINDS = ["AWR_DIFF", "AWR_DIFF_GLOBAL"]
 
 
 def instance_list(text: Column) -> Column:
-    """Comma-separated instance numbers as an array of longs (NULL = all)."""
+    """Comma-separated instance numbers as an array of longs. NULL and blank
+    mean all instances; a list without any valid number matches none."""
     parts = F.split(F.regexp_replace(text, r"\s+", ""), ",")
     nums = F.filter(F.transform(parts, lambda p: p.try_cast("long")), lambda x: x.isNotNull())
-    return F.when(text.isNotNull() & (F.size(nums) > 0), nums)
+    return F.when(F.trim(text) != "", nums)
 
 
 def _periods(requests: DataFrame) -> DataFrame:
@@ -278,11 +281,13 @@ def activity_requests(requests: DataFrame, containers: DataFrame) -> DataFrame:
     )
 
 
-def _activity_rows(act: DataFrame, samples: DataFrame) -> DataFrame:
-    """Session rows inside each request's ``[begin, end)`` window.
+def _in_windows(act: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairs of a request and a row inside its ``[begin, end)`` window and on
+    its instances.
 
     Windows are expanded into the clock hours they touch and meet the rows
     through an equi-join on ``(db, hour)``; the exact bounds are then applied.
+    A row lies in one hour, so distinct rows give distinct pairs.
     """
     ok = act.filter((F.col("status") == "ok") & (F.col("end_time") > F.col("begin_time"))).select(
         "request_id", "db", "begin_time", "end_time", "inst_a", "con_id",
@@ -290,29 +295,34 @@ def _activity_rows(act: DataFrame, samples: DataFrame) -> DataFrame:
             F.sequence(hour_start("begin_time"), hour_start("end_time"), F.expr("INTERVAL 1 HOUR"))
         ).alias("hour"),
     )
-    rows = samples.select(
-        *ROW_KEYS["session_samples"], "con_id", "status", "username", "wait_class", "event"
-    ).withColumn("hour", hour_start("captured_at"))
-    j = ok.withColumnRenamed("con_id", "want_con").join(rows, ["db", "hour"]).filter(
+    rows = rows.withColumn("hour", hour_start("captured_at"))
+    return ok.withColumnRenamed("con_id", "want_con").join(rows, ["db", "hour"]).filter(
         (F.col("captured_at") >= F.col("begin_time"))
         & (F.col("captured_at") < F.col("end_time"))
         & _in_list("inst_a")
     )
-    return j.distinct()
+
+
+def _active_samples(act: DataFrame, samples: DataFrame, *columns: str) -> DataFrame:
+    """Active samples of each request. Idle rows and copies go before the
+    join, so only the few active ones are repeated for overlapping windows."""
+    active = samples.filter(user_active()).select(*ROW_KEYS["session_samples"], "con_id", *columns)
+    return _in_windows(act, dedup(active, ROW_KEYS["session_samples"])).filter(
+        F.col("want_con").isNull() | (F.col("con_id") == F.col("want_con"))
+    )
+
+
+def _captures(act: DataFrame, samples: DataFrame) -> DataFrame:
+    """Captures of each request and instance, whatever their sessions did."""
+    return _in_windows(act, samples.select("db", "inst_id", "captured_at").distinct()).groupBy("request_id", "inst_id").agg(F.count(F.lit(1)).alias("captures"))
 
 
 def activity_report(act: DataFrame, samples: DataFrame) -> DataFrame:
     """Per activity request, instance and wait event: samples, share of the
     instance's activity and average active sessions."""
-    rows = _activity_rows(act, samples)
-    captures = rows.groupBy("request_id", "inst_id").agg(
-        F.count_distinct("captured_at").alias("captures")
-    )
-    s = rows.filter(
-        user_active() & (F.col("want_con").isNull() | (F.col("con_id") == F.col("want_con")))
-    ).groupBy("request_id", "inst_id", "event").agg(F.count(F.lit(1)).alias("samples"))
+    s = _active_samples(act, samples, "event").groupBy("request_id", "inst_id", "event").agg(F.count(F.lit(1)).alias("samples"))
     w = Window.partitionBy("request_id", "inst_id")
-    s = s.withColumn("_all", F.sum("samples").over(w)).join(captures, ["request_id", "inst_id"])
+    s = s.withColumn("_all", F.sum("samples").over(w)).join(_captures(act, samples), ["request_id", "inst_id"])
     return s.select(
         "request_id", "inst_id", "event", "samples",
         round_ratio(F.col("samples") * F.lit(100), "_all").alias("pct_activity"),
@@ -322,13 +332,8 @@ def activity_report(act: DataFrame, samples: DataFrame) -> DataFrame:
 
 def activity_report_global(act: DataFrame, samples: DataFrame) -> DataFrame:
     """Activity report summed over the request's instances."""
-    rows = _activity_rows(act, samples)
-    captures = rows.select("request_id", "inst_id", "captured_at").distinct().groupBy(
-        "request_id"
-    ).agg(F.count(F.lit(1)).alias("captures"))
-    s = rows.filter(
-        user_active() & (F.col("want_con").isNull() | (F.col("con_id") == F.col("want_con")))
-    ).groupBy("request_id", "event").agg(F.count(F.lit(1)).alias("samples"))
+    captures = _captures(act, samples).groupBy("request_id").agg(F.sum("captures").alias("captures"))
+    s = _active_samples(act, samples, "event").groupBy("request_id", "event").agg(F.count(F.lit(1)).alias("samples"))
     w = Window.partitionBy("request_id")
     s = s.withColumn("_all", F.sum("samples").over(w)).join(captures, ["request_id"])
     return s.select(
@@ -338,6 +343,27 @@ def activity_report_global(act: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
+def activity_breakdown(act: DataFrame, samples: DataFrame, by: Sequence[str] = ("sql_id", "wait_class", "module", "username")) -> DataFrame:
+    """Activity per request and instance by each of the columns ``by``, in one
+    table with a row per ``dimension`` and ``value``.
+
+    Samples are counted once over all dimensions together; the counts, not the
+    samples, are then repeated for each. Blank texts count as NULL. Within a
+    dimension, samples add up to those of the activity report.
+    """
+    counts = _active_samples(act, samples, *(c for c in by if c not in ("con_id", *ROW_KEYS["session_samples"])))
+    counts = counts.groupBy("request_id", "inst_id", *by).agg(F.count(F.lit(1)).alias("n"))
+    text = lambda c: F.when(F.rlike(F.col(c).cast("string"), F.lit(r"\S")), F.col(c).cast("string"))
+    each = F.explode(F.array(*(F.struct(F.lit(c).alias("dimension"), text(c).alias("value")) for c in by)))
+    s = counts.select("request_id", "inst_id", "n", each.alias("d")).groupBy("request_id", "inst_id", "d.dimension", "d.value").agg(F.sum("n").alias("samples"))
+    whole = F.sum("samples").over(Window.partitionBy("request_id", "inst_id", "dimension"))
+    return s.withColumn("_all", whole).join(_captures(act, samples), ["request_id", "inst_id"]).select(
+        "request_id", "inst_id", "dimension", "value", "samples",
+        (100 * F.col("samples") / F.col("_all")).alias("pct_activity"),
+        (F.col("samples") / F.col("captures")).alias("avg_active"),
+    )
+
+
 def request_instances(windows: DataFrame, instances: DataFrame, lst: str = "inst_a") -> DataFrame:
     """Instances a request covers: its list, else every instance of its db."""
     known = instances.select("db", "inst_id").distinct()
@@ -372,6 +398,35 @@ def advisor_reports(
     return out.join(tasks, ["db", "task_name"], "left")
 
 
+def advisor_finding_summary(tasks: DataFrame) -> DataFrame:
+    """Findings of the advisor over the whole fleet, the most frequent first.
+
+    A finding is a line ``Finding <n>: <title>``; the line after it may tell its
+    impact in percent of activity. Only tasks of one instance count, as those of
+    a whole database repeat them.
+    """
+    lines = F.transform(F.split("report_text", r"\r\n|\r|\n"), lambda l: F.regexp_replace(l, r"\s+$", ""))
+    rows = tasks.where(F.rlike("task_name", F.lit(r"^ADDM:[0-9]+_[0-9]+_[0-9]+$"))).distinct().withColumn("lines", lines)
+    pairs = F.arrays_zip("lines", F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(1))).alias("following"))
+    rows = rows.select("db", "task_name", F.explode(pairs).alias("p")).select("db", "task_name", F.col("p.lines").alias("line"), F.col("p.following").alias("following"))
+    number = r"[0-9]+(?:\.[0-9]+)?"
+    rows = rows.where(F.rlike("line", F.lit("^Finding [0-9]+: .+$"))).select(
+        "db", "task_name",
+        F.regexp_extract("line", "^Finding [0-9]+: (.+)$", 1).alias("title"),
+        F.nullif(F.regexp_extract("following", f"^Impact: ({number})% of activity, {number} sessions$", 1), F.lit("")).cast("double").alias("impact"),
+    )
+    titles = rows.groupBy("title").agg(
+        F.count(F.lit(1)).alias("findings"),
+        F.count_distinct("db", "task_name").alias("tasks"),
+        F.count_distinct("db").alias("databases"),
+        F.avg("impact").alias("avg_impact_pct"),
+        F.max("impact").alias("max_impact_pct"),
+    )
+    # The advisor knows some dozens of titles, so numbering them takes one small task.
+    rank = F.row_number().over(Window.orderBy(F.desc("findings"), "title"))
+    return titles.select("title", rank.alias("rank"), "findings", "tasks", "databases", "avg_impact_pct", "max_impact_pct")
+
+
 def snapshot_gaps(snapshots: DataFrame, bucket: int = 1 << 12) -> DataFrame:
     """Missing snapshot ids per database, container and instance, with the
     time span each run of missing ids covers."""

@@ -19,19 +19,20 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlens.sources.schemas import PARTITION_TIME, REQUIRED, TABLES
-from fleetlens.sources.telemetry import table_path
+from fleetlens.sources.telemetry import TEXT_FORMAT, table_path
 
 
 def _raw(spark: SparkSession, root: str, table: str, fmt: str) -> DataFrame:
     schema = TABLES[table]
     path = table_path(root, table)
     if fmt == "parquet":
-        df = spark.read.parquet(path)
+        df = spark.read.option("mergeSchema", True).parquet(path)  # a column may be in some files only
         present = set(df.columns)
 
         def src(name: str) -> Column:
@@ -45,7 +46,7 @@ def _raw(spark: SparkSession, root: str, table: str, fmt: str) -> DataFrame:
     if fmt == "json":
         df = spark.read.schema(text).json(path)
     elif fmt in ("csv", "text", "psv"):
-        df = spark.read.schema(text).option("header", True).option("sep", "|").csv(path)
+        df = spark.read.schema(text).options(**TEXT_FORMAT).csv(path)
     else:
         raise ValueError(f"unknown format {fmt}")
     return df.withColumn("_typed", F.lit(None))
@@ -89,6 +90,22 @@ def validate(raw: DataFrame, table: str) -> DataFrame:
     return typed.withColumn("_reason", F.nullif(reason, F.lit(""))).drop("_bad_parse")
 
 
+def _with_day(spark: SparkSession, good: DataFrame, table: str, batch_dir: str, fmt: str) -> DataFrame:
+    """Add the ``day`` to partition by. Statement deltas carry no time; theirs
+    is the day of their snapshot in the same batch, NULL if it isn't there."""
+    column = PARTITION_TIME[table]
+    if TABLES[table][column].dataType.typeName() == "timestamp_ntz":
+        return good.withColumn("day", F.to_date(column))
+    key = ["db", "dbid", "snap_id"]
+    try:
+        snapshots = validate(_raw(spark, batch_dir, "snapshots", fmt), "snapshots").filter(F.col("_reason").isNull())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return good.withColumn("day", F.lit(None).cast("date"))
+    return good.join(snapshots.groupBy(*key).agg(F.min(F.to_date(PARTITION_TIME["snapshots"])).alias("day")), key, "left")
+
+
 def ingest_table(
     spark: SparkSession, batch_dir: str, store_dir: str, table: str, batch_id: str, fmt: str = "parquet"
 ) -> dict[str, int]:
@@ -114,12 +131,9 @@ def ingest_table(
     bad = checked.filter(F.col("_reason").isNotNull()).select(
         F.lit(table).alias("table_name"), F.col("_reason").alias("reason"), F.col("_raw").alias("raw_text")
     )
-    tcol = PARTITION_TIME[table]
-    is_time = TABLES[table][tcol].dataType.typeName() == "timestamp_ntz"
-    day = F.to_date(F.col(tcol)) if is_time else F.lit(None).cast("date")
     store = os.path.join(store_dir, table)
     quarantine = os.path.join(store_dir, "_quarantine", table)
-    (good.withColumn("batch_id", F.lit(batch_id)).withColumn("day", day)
+    (_with_day(spark, good, table, batch_dir, fmt).withColumn("batch_id", F.lit(batch_id))
          .hint("rebalance", "db", "day")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("db", "day", "batch_id").parquet(store))

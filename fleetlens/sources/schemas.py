@@ -114,9 +114,19 @@ FLASHBACK_LOG = _schema(
 
 ADVISOR_TASKS = _schema(("db", S), ("task_name", S), ("report_text", S))
 
+PLAN_LINES = _schema(
+    ("db", S), ("con_id", L), ("sql_id", S), ("plan_hash_value", L), ("line_no", L), ("line", S),
+)
+
+# Which captures of which collected view took place, whatever rows they gave.
+CAPTURES = _schema(("view", S), ("db", S), ("captured_at", T))
+
 OPTIONAL_TABLES: dict[str, StructType] = {
     "flashback_log": FLASHBACK_LOG,
     "advisor_tasks": ADVISOR_TASKS,
+    "cursor_plans": PLAN_LINES,
+    "history_plans": PLAN_LINES,
+    "captures": CAPTURES,
 }
 
 TABLES: dict[str, StructType] = {

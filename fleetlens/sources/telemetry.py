@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.sources.schemas import OPTIONAL_TABLES, TABLES
 
 
+#: Text exports: pipe-separated, with a header. Quoted values may hold line
+#: breaks, and quotes as two of them.
+TEXT_FORMAT = {"header": True, "sep": "|", "quote": '"', "escape": '"', "multiLine": True}
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: a Parquet file or folder.
     For a URI this asks the store behind it, through Spark."""
@@ -42,7 +47,9 @@ def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame | None
 
     try:
         return spark.read.schema(OPTIONAL_TABLES[name]).parquet(table_path(root, name))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -50,7 +57,8 @@ class Telemetry:
     """Lazy accessor for the telemetry tables under one folder.
 
     ``Telemetry(spark, root).session_samples`` is the declared-schema
-    DataFrame of that table; nothing is read until an action runs.
+    DataFrame of that table; nothing is read until an action runs. An optional
+    table that was not collected is empty.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -60,6 +68,9 @@ class Telemetry:
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             return read_table(self.spark, self.root, name)
+        if name in OPTIONAL_TABLES:
+            found = read_optional(self.spark, self.root, name)
+            return found if found is not None else self.spark.createDataFrame([], OPTIONAL_TABLES[name])
         raise AttributeError(name)
 
 
@@ -84,7 +95,7 @@ def load_telemetry(spark: SparkSession, table: str, path: str, fmt: str = "parqu
     elif fmt == "json":
         df = reader.json(path)
     elif fmt in ("csv", "psv", "text"):
-        df = reader.option("header", True).option("sep", "|").csv(path)
+        df = reader.options(**TEXT_FORMAT).csv(path)
     else:
         raise ValueError(f"unknown format {fmt}")
     blanks = " \t\n\r\x0b\x0c"

@@ -29,7 +29,7 @@ def test_plan_shape(spark, name):
     plan = plan_of(getattr(batch, name)(spark, os.path.join(data_root(), "sf0.01")))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, f"{name}: {bad}"
-    if name != "fleet_top_sql":
+    if name not in ("fleet_top_sql", "advisor_finding_summary"):  # number few rows in the end
         assert "SinglePartition" not in plan, name
 
 

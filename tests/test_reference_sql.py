@@ -10,7 +10,7 @@ import pytest
 
 from fleetlens import batch
 from fleetlens.operators.reference import reference_names, reference_sql
-from fleetlens.sources.schemas import TABLES
+from fleetlens.sources.schemas import OPTIONAL_TABLES, TABLES
 from tests.compare import assert_same, duck_rows, register_tables, spark_rows
 from tests.conftest import data_root
 
@@ -22,7 +22,7 @@ def test_matches_reference(spark, name, folder):
     if not os.path.isdir(root):
         pytest.skip(f"no {folder} tables")
     con = duckdb.connect()
-    register_tables(con, root, TABLES)
+    register_tables(con, root, [*TABLES, *OPTIONAL_TABLES])
     expected, cols = duck_rows(con, reference_sql(name))
     df = getattr(batch, name)(spark, root)
     assert df.columns == cols, f"{df.columns} vs {cols}"

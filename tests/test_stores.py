@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fleetlens.plans.report_batch import report_request_batch
 from fleetlens.sources.history import HistoryStore
 from fleetlens.sources.ingest import telemetry_ingest
-from fleetlens.sources.telemetry import Telemetry
+from fleetlens.sources.schemas import TABLES
+from fleetlens.sources.telemetry import Telemetry, load_telemetry
 from tests.conftest import data_root
 from tests.tables import make
 
@@ -56,6 +57,36 @@ def test_ingest_quarantine_and_idempotence(spark, scratch_dir):
     assert bad == {"unparsable run_sec", "missing owner"}
 
 
+def test_ingest_text_with_line_breaks(spark, scratch_dir):
+    batch, store = os.path.join(scratch_dir, "b"), os.path.join(scratch_dir, "store")
+    os.makedirs(os.path.join(batch, "job_runs"))
+    names = TABLES["job_runs"].fieldNames()
+    # A made-up export of two runs; the error text of one has two lines and quotes.
+    one = dict(log_id="1", db="D", con_id="3", owner="APP", job_name="J", log_date="2024-03-05 10:00:00", status="FAILED", run_sec="12", error_no="6502",
+               additional_info='"ORA-06502: ""bad"" | value\nat line 2"', collected_at="2024-03-06 00:00:00")
+    two = dict(one, log_id="2", status="SUCCEEDED", error_no="0", additional_info="")
+    with open(os.path.join(batch, "job_runs", "part-0.csv"), "w") as f:
+        f.write("\n".join("|".join(r.get(n, "") for n in names) for r in (dict(zip(names, names)), one, two)) + "\n")
+    figures = telemetry_ingest(spark, batch, store, "b", fmt="csv", tables=["job_runs"]).collect()
+    assert [tuple(r) for r in figures] == [("job_runs", 2, 0, 0, 2)]
+    kept = {r.log_id: r.additional_info for r in spark.read.parquet(os.path.join(store, "job_runs")).collect()}
+    read = {r.log_id: r.additional_info for r in load_telemetry(spark, "job_runs", os.path.join(batch, "job_runs"), "csv").collect()}
+    assert kept == read == {1: 'ORA-06502: "bad" | value\nat line 2', 2: None}
+
+
+def test_ingest_columns_of_some_files(spark, scratch_dir):
+    batch, store = os.path.join(scratch_dir, "b"), os.path.join(scratch_dir, "store")
+    delta = dict(db="D", dbid=1, inst_id=1, con_id=3, sql_id="q", plan_hash_value=1, executions_delta=5)
+    for snap, columns in ((1, ["buffer_gets_delta"]), (2, [])):
+        make(spark, "sql_stat_deltas", [dict(delta, snap_id=snap)]).drop(*columns).write.mode("append").parquet(os.path.join(batch, "sql_stat_deltas"))
+    make(spark, "sql_stat_deltas", [dict(delta, snap_id=3, buffer_gets_delta=8)]).write.mode("append").parquet(os.path.join(batch, "sql_stat_deltas"))
+    snapshot = dict(db="D", dbid=1, begin_interval_time="2024-03-05 23:00:00", end_interval_time="2024-03-06 00:00:00")
+    make(spark, "snapshots", [dict(snapshot, inst_id=i, snap_id=s) for i in (1, 2) for s in (1, 3)]).write.parquet(os.path.join(batch, "snapshots"))
+    telemetry_ingest(spark, batch, store, "b", tables=["sql_stat_deltas"])
+    kept = spark.read.parquet(os.path.join(store, "sql_stat_deltas")).collect()
+    assert sorted((r.snap_id, str(r.day), r.buffer_gets_delta or 0) for r in kept) == [(1, "2024-03-05", 0), (2, "None", 0), (3, "2024-03-05", 8)]
+
+
 def test_ingest_given_tables(spark, scratch_dir):
     root = os.path.join(data_root(), "odd")
     figures = {r.table_name: r for r in telemetry_ingest(spark, root, scratch_dir, "odd").collect()}
