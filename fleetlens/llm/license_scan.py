@@ -5,7 +5,8 @@ The longest increasing run of them, in the order of both sides, is kept, and
 the gaps between anchors are aligned the same way, down to gaps without anchors
 of their own, where only words next to an anchor match. The share of the
 template's words that match is its coverage; changed, added and missing words
-lower it but do not hide a notice.
+lower it but do not hide a notice. Only the words that name the licence and its
+version must be there in a row, since similar licences differ in nothing else.
 
 Only stretches that hold enough of a template's words, in whatever order, are
 aligned with it. Their words are counted in a window that slides over the text,
@@ -18,15 +19,17 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.license_texts import NOTICES, TEXTS
+from fleetlens.llm.license_texts import NOTICES, TEXTS, WORDINGS
 
 WORD = re.compile(r"\w+")
+#: Words of a template that name its licence.
+NAMING = re.compile(r"\[(.*?)\]", re.S)
 
 
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -74,13 +77,24 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def _words(text: str) -> list[str]:
+    return [w.lower() for w in WORD.findall(text)]
+
+
+def _holds(words: list[str], phrase: list[str]) -> bool:
+    return any(words[i : i + len(phrase)] == phrase for i in range(len(words) - len(phrase) + 1))
+
+
 class LicenseScanner:
-    def __init__(self, templates: Mapping[str, str], coverage: float):
+    def __init__(self, templates: Mapping[str, str | Sequence[str]], coverage: float):
         self.coverage = coverage
-        self.templates = {n: [w.lower() for w in WORD.findall(t)] for n, t in templates.items()}
-        self.bags = {n: Counter(t) for n, t in self.templates.items()}
+        wordings = [(n, t) for n, ts in templates.items() for t in ([ts] if isinstance(ts, str) else ts)]
+        self.names = [n for n, _ in wordings]
+        self.templates = [_words(t) for _, t in wordings]
+        self.naming = [[_words(phrase) for phrase in NAMING.findall(t)] for _, t in wordings]
+        self.bags = [Counter(t) for t in self.templates]
 
-    def _stretches(self, words: list[str], name: str, needed: int) -> Iterator[tuple[int, int]]:
+    def _stretches(self, words: list[str], name: int, needed: int) -> Iterator[tuple[int, int]]:
         """Stretches of a text such that each notice lies in one as a whole,
         with up to half the template's length of added words."""
         template, bag = self.templates[name], self.bags[name]
@@ -104,16 +118,18 @@ class LicenseScanner:
     def scan(self, text: str) -> list[dict]:
         """Notices in a text, none overlapping; of overlapping ones the one
         with more matching words stays."""
-        words = [w.lower() for w in WORD.findall(text)]
+        words = _words(text)
         held, found = Counter(words), []
-        for name, template in self.templates.items():
+        for name, template in enumerate(self.templates):
             needed = max(1, math.ceil(self.coverage * len(template) - 1e-9))
             if len(words) < needed or sum(min(n, held[w]) for w, n in self.bags[name].items()) < needed:
                 continue
             for start, end in self._stretches(words, name, needed):
                 pairs = align(words[start:end], template)
                 if len(pairs) >= needed:
-                    found.append((-len(pairs), len(template), name, start + pairs[0][0], start + pairs[-1][0] + 1))
+                    first, last = start + pairs[0][0], start + pairs[-1][0] + 1
+                    if all(_holds(words[first:last], phrase) for phrase in self.naming[name]):
+                        found.append((-len(pairs), len(template), self.names[name], first, last))
         if not found:
             return []
         places, kept = [m.span() for m in WORD.finditer(text)], []
@@ -123,12 +139,16 @@ class LicenseScanner:
         return sorted(kept, key=lambda k: k["from"])
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", templates: Mapping[str, str] | None = None, coverage: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, text: str = "text", templates: Mapping[str, str | Sequence[str]] | None = None, coverage: float = 0.8) -> DataFrame:
     """Add ``licenses`` array<struct<license, start, end, coverage>> (in place
     of a column of that name): every notice in each whole text whose template
     is covered to ``coverage`` or more, by place. Places count characters, the
-    end is exclusive. Null and empty texts have none."""
-    templates = dict(templates or NOTICES | TEXTS)
+    end is exclusive. Null and empty texts have none, and an empty table gives an
+    empty result.
+
+    ``templates`` has the wordings of each licence. Words in brackets must be in
+    a notice as they are, in a row."""
+    templates = dict(templates or {n: [t, *WORDINGS.get(n, ())] for n, t in (NOTICES | TEXTS).items()})
 
     @F.arrow_udf("array<struct<license: string, start: int, end: int, coverage: double>>")
     def scan(texts: pa.Array) -> pa.Array:

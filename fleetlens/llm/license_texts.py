@@ -1,14 +1,41 @@
-"""Notices and texts of common licences that scans look for by default."""
+"""Notices and texts of common licences that scans look for by default.
+
+Words in brackets tell a licence from similar ones. A notice must hold them as
+they are, in a row.
+"""
+
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+_GNU = {
+    "GPL-2.0": "General Public License, version 2",
+    "GPL-3.0": "General Public License, version 3",
+    "LGPL-2.1": "Lesser General Public License, version 2.1",
+    "LGPL-3.0": "Lesser General Public License, version 3",
+    "AGPL-3.0": "Affero General Public License, version 3",
+}
 
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Apache-2.0": "Licensed under the [Apache License, Version 2.0].",
+    "MIT": "Released under the [MIT] License.",
+    "ISC": "Released under the [ISC] License.",
+    "BSD": "Released under the [BSD] License.",
+    "BSD-2-Clause": "Released under the [BSD 2-Clause] License.",
+    "BSD-3-Clause": "Released under the [BSD 3-Clause] License.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0].",
 }
+NOTICES |= {name: f"This work is licensed under the GNU [{title}]." for name, title in _GNU.items()}
+NOTICES |= {f"CC-{short}-4.0": f"Licensed under [CC {short} 4.0]." for short in _CREATIVE_COMMONS}
+
+#: Other wordings of the same notices.
+WORDINGS = {name: [f"Licensed under the GNU [{title}].", f"Licensed under the [{name.split('-')[0]} v{title.split()[-1]}]."] for name, title in _GNU.items()}
+WORDINGS |= {f"CC-{short}-4.0": [f"This work is licensed under a Creative Commons [{title} 4.0] International License."] for short, title in _CREATIVE_COMMONS.items()}
 
 TEXTS = {
     "Apache-2.0 header": """

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from functools import lru_cache
 
+import duckdb
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetlens.llm.jobs import license_notices
 from fleetlens.llm.license_scan import LicenseScanner, align, scan_licenses
 from fleetlens.llm.license_texts import NOTICES, TEXTS
 
@@ -63,3 +66,29 @@ def test_notices_beside_their_words():
     notice = "Distributed under the MIT License."
     alone = [x["license"] for x in scanner.scan(notice)]
     assert alone and [x["license"] for x in scanner.scan("Released in 2019 " + "and so on " * 50 + notice)] == alone
+
+
+def test_similar_licences_keep_their_names(spark, documents):
+    texts = {
+        "Released under the BSD License.": ["BSD"],
+        "Released under the BSD 3-Clause License.": ["BSD-3-Clause"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "Licensed under the GNU General Public License version 3": ["GPL-3.0"],
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["CC-BY-NC-4.0"],
+        "Licensed under CC BY 3.0.": [],
+        "Released under the Artistic License.": [],
+    }
+    rows = scan_licenses(documents([*texts])).collect()
+    assert {r.text: [x.license for x in r.licenses] for r in rows} == texts
+
+
+def test_as_many_notices_as_lines(spark):
+    root = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    rows = license_notices(spark, root).collect()
+    plain = re.compile(r"(licensed|released) under", re.I)
+    texts = dict(duckdb.sql(f"select doc_id, coalesce(text, '') from '{root}/documents.parquet'").fetchall())
+    assert {r.doc_id for r in rows if r.n_licenses} == {i for i, t in texts.items() if plain.search(t)}
