@@ -102,12 +102,12 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     out of all documents. Repeated passages of over 50 words are counted too,
     since short words can make them less than 400 bytes."""
     docs = _documents(spark, root).select("doc_id", "text")
+    passages = repeated_word_passages(docs, words=51)
     rows = remove_repeats(docs, length=REPEATED_BYTES)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     rows = rows.select(
         "doc_id", F.length(_utf8()).cast("long").alias("n_bytes"), removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
-    passages = repeated_word_passages(docs, words=51).select("doc_id", "n_repeated_passages")
     return rows.join(passages, "doc_id")
 
 

@@ -28,7 +28,7 @@ from fleetlens.llm.storage import as_struct, carried, materialize
 #: Pieces packed together. The last sequence of a group may stay half empty,
 #: one in several thousand.
 GROUP = 1 << 14
-#: Words, and parts of words, whose ids a worker remembers.
+#: Words, and parts of words, whose ids a task remembers.
 REMEMBERED = 500_000
 #: Punctuation that mostly follows a word.
 MARKS = ",.;:!?$%&*#|"
@@ -95,8 +95,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def load_encoder(path: str) -> WordEncoder:
-    """One encoder for all tasks of a worker process, which know most words
-    from earlier ones."""
+    """One encoder for all tasks of a worker process."""
     return WordEncoder(path)
 
 
@@ -121,6 +120,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", length: in
         try:
             yield from pieces(encoder, batches)
         finally:
+            encoder.known, encoder.parts = {}, {}  # other work of this process needs the memory
             gc.enable()
 
     def pieces(encoder: WordEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

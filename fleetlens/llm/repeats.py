@@ -20,6 +20,8 @@ One suffix array over a corpus does not fit anywhere, so the windows of
    group has to fit into one task.
 4. The repeated windows of each text are merged and cut out.
 
+Instead of bytes, the symbols can be 32-bit numbers, such as codes of words.
+
 Texts are told apart by a 128-bit hash of their content, so null or repeated
 document ids do no harm.
 """
@@ -73,7 +75,12 @@ class _Hasher:
 
     def sums(self, data: np.ndarray) -> np.ndarray:
         out = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self.values[data] * self.powers[: len(data)], out=out[1:])
+        if data.dtype == np.uint8:
+            values = self.values[data]
+        else:  # too many symbols for a table
+            values = (data + self.values[0]) * (self.values[1] | np.uint64(1))
+            values ^= values >> np.uint64(31)
+        np.cumsum(values * self.powers[: len(data)], out=out[1:])
         return out
 
     def of(self, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -148,12 +155,18 @@ def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
-def _find_runs(length: int, anchor: int):
+def _symbols(data: bytes | np.ndarray, unit: int) -> np.ndarray:
+    return np.frombuffer(data, np.uint8 if unit == 1 else "<u4")
+
+
+def _find_runs(length: int, anchor: int, unit: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = _RunFinder(length, anchor)
         for batch in batches:
             keys = [batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1)]
-            for row, at, windows, lead, h, whole in finder.runs(*_bytes_of(batch.column(2))):
+            data, offsets = _bytes_of(batch.column(2))
+            data = data[offsets[0] : offsets[-1]]
+            for row, at, windows, lead, h, whole in finder.runs(_symbols(data, unit), (offsets - offsets[0]) // unit):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (keys[0][row], keys[1][row], at, windows.astype(np.int32), lead.astype(np.int32), h.view(np.int64), whole.view(np.int64))],
                     names=["text_a", "text_b", "at", "windows", "lead", "anchor", "whole"],
@@ -167,7 +180,8 @@ RANGES = "anchor long, whole long, first int, until int"
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each wanted run, from rows with a text and its runs."""
+    """The text of each wanted run, from rows with a text and its runs, whose
+    places are in bytes."""
     for batch in batches:
         texts, lists = batch.column("content"), batch.column("runs")
         out: dict[str, list] = {k: [] for k in ("anchor", "whole", "lead", "windows", "large", "passage")}
@@ -188,7 +202,7 @@ def _ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _sort_passages(length: int, anchor: int):
+def _sort_passages(length: int, anchor: int, unit: int):
     """Find repeated windows among the passages of each anchor. The input is
     sorted by anchor."""
     span = length - anchor + 1  # symbols of a window, its anchor being one
@@ -197,9 +211,10 @@ def _sort_passages(length: int, anchor: int):
         symbols: list[int] = []
         begins, names = [], {}
         for h, _, lead, _, passage in group:
+            passage = _symbols(passage, unit).tolist()
             begins.append(len(symbols))
             symbols += passage[:lead]
-            symbols.append(names.setdefault(h, 256 + len(names)))
+            symbols.append(names.setdefault(h, -2 - len(names)))
             symbols += passage[lead + anchor :]
             symbols.append(-1)
         starts = np.zeros(len(symbols), bool)
@@ -207,7 +222,7 @@ def _sort_passages(length: int, anchor: int):
             starts[b : b + windows] = True
         order = np.array(suffix_array(symbols))
         order = order[starts[order]]
-        windows = np.lib.stride_tricks.sliding_window_view(np.array(symbols, np.int32), span)
+        windows = np.lib.stride_tricks.sliding_window_view(np.array(symbols, np.int64), span)
         found = np.zeros(len(symbols), bool)
         for i in range(0, len(order) - 1, 4096):
             a, b = order[i : i + 4096], order[i + 1 : i + 4097]
@@ -232,21 +247,21 @@ def _sort_passages(length: int, anchor: int):
                     group, symbols = [], 0
                 last = row[0]
                 group.append(row)
-                symbols += len(row[4]) - anchor + 2
+                symbols += len(row[4]) // unit - anchor + 2
         if group:
             yield batch_of(list(repeated(group)))
 
     return sort
 
 
-def _hash_windows(length: int):
+def _hash_windows(length: int, unit: int):
     """One row for each window of a passage, with a 128-bit hash."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashers = [_Hasher(s, SLICE + 2 * length) for s in (13, 14)]
         for batch in batches:
             for h, whole, n, passage in zip(*(batch.column(k).to_pylist() for k in ("anchor", "whole", "windows", "passage"))):
-                data, at = np.frombuffer(passage, np.uint8), np.arange(n)
+                data, at = _symbols(passage, unit), np.arange(n)
                 a, b = (x.of(x.sums(data), at, at + length).view(np.int64) for x in hashers)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(n, h)), pa.array(np.full(n, whole)), pa.array(at.astype(np.int32)), pa.array(a), pa.array(b)],
@@ -256,7 +271,7 @@ def _hash_windows(length: int):
     return windows
 
 
-def _cut_out(length: int, whole_characters: bool):
+def _cut_out(length: int, whole_characters: bool, unit: int):
     """Merge the repeated windows of each text and remove what they cover. A
     null text gives null."""
 
@@ -269,7 +284,7 @@ def _cut_out(length: int, whole_characters: bool):
                 spans.append(None)
                 continue
             view, merged = memoryview(text.as_buffer()), []
-            for w in sorted((w["first"], w["until"] - 1 + length) for w in windows.as_py() or ()):
+            for w in sorted((unit * w["first"], unit * (w["until"] - 1 + length)) for w in windows.as_py() or ()):
                 if merged and w[0] <= merged[-1][1]:
                     merged[-1][1] = max(merged[-1][1], w[1])
                 else:
@@ -284,8 +299,11 @@ def _cut_out(length: int, whole_characters: bool):
     return cut
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, max_group: int = 4096, whole_characters: bool = False) -> DataFrame:
-    """Cut every repeated passage of at least ``length`` bytes out of ``text``.
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, max_group: int = 4096, whole_characters: bool = False, unit: int = 1) -> DataFrame:
+    """Cut every repeated passage of at least ``length`` symbols out of ``text``.
+
+    A symbol is a byte, or with a ``unit`` of 4 a 32-bit little-endian number in
+    a binary column.
 
     Returns one row per input row with its columns (but those that have the
     name of a new one) and
@@ -304,8 +322,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, max_g
     content = F.coalesce(F.col("row").getField(text).cast("binary"), F.lit(b""))
     rows = rows.withColumns({"text_a": F.xxhash64(content), "text_b": F.xxhash64(F.lit(1), content)})
 
-    long = rows.where(F.length(content) >= length).select("text_a", "text_b", content.alias("content"))
-    runs = materialize(long.mapInArrow(_find_runs(length, anchor), RUNS), "runs")
+    long = rows.where(F.length(content) >= length * unit).select("text_a", "text_b", content.alias("content"))
+    runs = materialize(long.mapInArrow(_find_runs(length, anchor, unit), RUNS), "runs")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
     anchors = anchors.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("varied"))
     repeated = runs.join(anchors, "anchor").groupBy(*runs.columns, "varied").agg(F.count("*").alias("copies"))
@@ -320,7 +338,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, max_g
     whole = passages.where("copies > 1").select("anchor", "whole", F.lit(0).alias("first"), F.col("windows").alias("until"))
     large = passages.where("varied").groupBy("anchor").count().where(F.col("count") > max_group).select("anchor", F.lit(True).alias("large"))
     wanted = passages.where("varied").join(large, "anchor", "left").groupBy("text_a", "text_b").agg(
-        F.collect_list(F.struct("anchor", "whole", "at", "lead", "windows", (F.col("windows") + length - 1).alias("bytes"), F.coalesce("large", F.lit(False)).alias("large"))).alias("runs")
+        F.collect_list(F.struct("anchor", "whole", (F.col("at") * unit).alias("at"), "lead", "windows", ((F.col("windows") + length - 1) * unit).alias("bytes"), F.coalesce("large", F.lit(False)).alias("large"))).alias("runs")
     )
     # Copies of a text give the same passages: one of them is enough.
     cut = (
@@ -331,8 +349,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, max_g
     )
     cut = materialize(cut, "passage-texts")
     small = cut.where("not large").drop("large").repartition("anchor").sortWithinPartitions("anchor")
-    sorted_ = small.mapInArrow(_sort_passages(length, anchor), RANGES)
-    each = cut.where("large").mapInArrow(_hash_windows(length), "anchor long, whole long, first int, hash_a long, hash_b long")
+    sorted_ = small.mapInArrow(_sort_passages(length, anchor, unit), RANGES)
+    each = cut.where("large").mapInArrow(_hash_windows(length, unit), "anchor long, whole long, first int, hash_a long, hash_b long")
     same = each.groupBy("anchor", "hash_a", "hash_b").count().where("count > 1").drop("count")
     counted = each.join(same, ["anchor", "hash_a", "hash_b"]).select("anchor", "whole", "first", (F.col("first") + 1).alias("until"))
 
@@ -345,17 +363,31 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, max_g
         discard(table)
     # Only texts with something to remove go through Python.
     repeating = F.when(F.col("found").isNotNull(), content)
-    rows = rows.join(found, ["text_a", "text_b"], "left").withColumn("cut", _cut_out(length, whole_characters)(repeating, "found"))
+    rows = rows.join(found, ["text_a", "text_b"], "left").withColumn("cut", _cut_out(length, whole_characters, unit)(repeating, "found"))
     kept, removed = F.coalesce("cut.kept", content), F.coalesce("cut.removed", F.array().cast("array<struct<start: bigint, end: bigint>>"))
     return rows.select(*carried(docs, "kept", "removed"), kept.alias("kept"), removed.alias("removed"))
 
 
+class _Codes(dict):
+    """Checksums of words, made when first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        code = self[word] = zlib.crc32(word.encode())
+        return code
+
+
 @F.arrow_udf(BinaryType())
 def _word_codes(texts: pa.Array) -> pa.Array:
-    """Each text as a string of checksums of its words. Words are read one by
-    one, as those of a whole batch would take several times its size."""
-    code = lambda m: zlib.crc32(m.group().encode())
-    return pa.array([np.fromiter(map(code, WORD.finditer(t.as_py() or "")), np.uint32).tobytes() for t in texts], pa.binary())
+    """Each text as a string of checksums of its words, text by text: the words
+    of a whole batch would take several times its size."""
+    codes, out = _Codes(), []
+    for value in texts:
+        text = value.as_py() or ""
+        words = WORD.findall(text) if len(text) < SLICE else (m.group() for m in WORD.finditer(text))
+        out.append(np.fromiter(map(codes.__getitem__, words), "<u4").tobytes())
+        if len(codes) > SLICE:
+            codes.clear()
+    return pa.array(out, pa.binary())
 
 
 @F.arrow_udf(StringType())
@@ -368,7 +400,7 @@ def _cut_words(texts: pa.Array, removed: pa.Array) -> pa.Array:
             places = np.fromiter((x for m in WORD.finditer(text) for x in m.span()), np.int64).reshape(-1, 2)
             parts, at = [], 0
             for s in spans.as_py():
-                parts.append(text[at : places[-(-s["start"] // WORD_BYTES), 0]])
+                parts.append(text[at : places[s["start"] // WORD_BYTES, 0]])
                 at = places[s["end"] // WORD_BYTES - 1, 1]
             text = "".join(parts) + text[at:]
         out.append(text)
@@ -376,18 +408,19 @@ def _cut_words(texts: pa.Array, removed: pa.Array) -> pa.Array:
 
 
 def repeated_word_passages(docs: DataFrame, text: str = "text", words: int = 51) -> DataFrame:
-    """Add ``n_repeated_passages`` long (in place of a column of that name):
-    how many passages of at least so many ``words`` each text shares with
+    """Put ``n_repeated_passages`` long in the place of ``text``: how many passages of at least so many ``words`` each text shares with
     another place in the corpus, however short the words are.
 
     Overlapping passages count as one. Passages are equal if their words are;
     spaces and marks between words do not count. Null and empty texts have none,
     and an empty table gives an empty result.
     """
-    rest = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "n_repeated_passages"]
+    rest = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_repeated_passages", text.lower())]
     rows = materialize(docs.select(F.struct(*rest).alias("row"), _word_codes(F.col(text)).alias("codes")), "word-codes")
-    found = remove_repeats(rows, "codes", words * WORD_BYTES)
-    return found.select("row.*", F.size("removed").cast("long").alias("n_repeated_passages"))
+    found = remove_repeats(rows, "codes", words, unit=WORD_BYTES)
+    counts = materialize(found.select("row.*", F.size("removed").cast("long").alias("n_repeated_passages")), "repeated-passages")
+    discard(rows)
+    return counts
 
 
 def remove_repeated_words(docs: DataFrame, text: str = "text", words: int = 51) -> DataFrame:
@@ -398,7 +431,7 @@ def remove_repeated_words(docs: DataFrame, text: str = "text", words: int = 51)
     not count. Returns the columns of ``docs``; null texts stay null."""
     rows = docs.select(as_struct(docs).alias("row"), F.col(text).alias("content"))
     rows = materialize(rows.withColumn("codes", _word_codes("content")), "word-codes")
-    found = remove_repeats(rows, "codes", words * WORD_BYTES)
+    found = remove_repeats(rows, "codes", words, unit=WORD_BYTES)
     repeating = F.size("removed") > 0
     cut = F.when(repeating, _cut_words(F.when(repeating, F.col("content")), "removed")).otherwise(F.col("content"))
     return found.select(*((cut if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns))
