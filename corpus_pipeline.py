@@ -16,7 +16,7 @@ from fleetlens.llm.packing import packed_sequences, token_pieces
 from fleetlens.llm.personal_data import mask_personal_data
 from fleetlens.llm.repeats import remove_repeated_words, remove_repeats
 from fleetlens.llm.simhash import near_duplicates, with_fingerprint
-from fleetlens.llm.storage import materialize
+from fleetlens.llm.storage import settle
 from fleetlens.llm.toxicity import score_toxicity, train_toxicity
 
 
@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages out that other documents or the same one repeat: those of
     over 50 words, and long ones of fewer words."""
-    docs = materialize(_like(docs, remove_repeated_words(docs, words=51)), "without-repeated-words")
+    docs = settle(_like(docs, remove_repeated_words(docs, words=51)), "without-repeated-words")
     rows = remove_repeats(docs, length=REPEATED_BYTES, whole_characters=True)
     text = F.when(F.size("removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return _like(docs, rows.withColumn("text", text))
@@ -71,5 +71,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the documents under ``root``."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, root), name.replace(" ", "-"))
+        docs = settle(stage(spark, docs, root), name.replace(" ", "-"))
     return docs

@@ -429,9 +429,8 @@ def remove_repeated_words(docs: DataFrame, text: str = "text", words: int = 51)
 
     Passages are equal if their words are; spaces and marks between words do
     not count. Returns the columns of ``docs``; null texts stay null."""
-    rows = docs.select(as_struct(docs).alias("row"), F.col(text).alias("content"))
-    rows = materialize(rows.withColumn("codes", _word_codes("content")), "word-codes")
+    rows = materialize(docs.select(as_struct(docs).alias("row"), _word_codes(F.col(text)).alias("codes")), "word-codes")
     found = remove_repeats(rows, "codes", words, unit=WORD_BYTES)
-    repeating = F.size("removed") > 0
-    cut = F.when(repeating, _cut_words(F.when(repeating, F.col("content")), "removed")).otherwise(F.col("content"))
+    repeating, content = F.size("removed") > 0, F.col("row").getField(text)
+    cut = F.when(repeating, _cut_words(F.when(repeating, content), "removed")).otherwise(content)
     return found.select(*((cut if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns))

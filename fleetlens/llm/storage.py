@@ -42,14 +42,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def discard(table: DataFrame) -> None:
-    """Delete a table that ``materialize`` wrote in this process, once
-    everything made from it is written itself."""
+    """Delete the tables behind ``table`` that ``materialize`` wrote in this
+    process, once everything made from them is written itself."""
     spark = table.sparkSession
     for folder in {f.rsplit("/", 2)[-2] for f in table.inputFiles()} & _written.keys():
         path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop(folder))
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def settle(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` like ``materialize``, and delete the tables written in this
+    process that it was made from. Nothing else may still need them."""
+    table = materialize(df, name)
+    discard(df)
+    return table
+
+
 def as_struct(df: DataFrame) -> Column:
     """All columns of ``df`` as one, out of the way of an operator's own names."""
     return F.struct(*(F.col(f"`{c}`") for c in df.columns))
