@@ -43,8 +43,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 def discard(table: DataFrame) -> None:
     """Delete the tables behind ``table`` that ``materialize`` wrote in this
-    process, once everything made from them is written itself."""
+    process, once everything made from them is written itself.
+
+    Spark deletes the shuffle files of finished queries when the driver next
+    collects garbage. With much memory that may be after the disks are full, so
+    it is asked to do so here.
+    """
     spark = table.sparkSession
+    spark.sparkContext._jvm.System.gc()
     for folder in {f.rsplit("/", 2)[-2] for f in table.inputFiles()} & _written.keys():
         path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop(folder))
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
