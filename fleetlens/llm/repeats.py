@@ -30,7 +30,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -271,7 +271,18 @@ def _hash_windows(length: int, unit: int):
     return windows
 
 
-def _cut_out(length: int, whole_characters: bool, unit: int):
+def _merged(windows: Iterable[dict[str, int]], length: int) -> list[list[int]]:
+    """The stretches that repeated windows cover, in order."""
+    merged: list[list[int]] = []
+    for first, end in sorted((w["first"], w["until"] - 1 + length) for w in windows):
+        if merged and first <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([first, end])
+    return merged
+
+
+def _cut_out(length: int, whole_characters: bool):
     """Merge the repeated windows of each text and remove what they cover. A
     null text gives null."""
 
@@ -283,12 +294,7 @@ def _cut_out(length: int, whole_characters: bool, unit: int):
                 kept.append(None)
                 spans.append(None)
                 continue
-            view, merged = memoryview(text.as_buffer()), []
-            for w in sorted((unit * w["first"], unit * (w["until"] - 1 + length)) for w in windows.as_py() or ()):
-                if merged and w[0] <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], w[1])
-                else:
-                    merged.append(list(w))
+            view, merged = memoryview(text.as_buffer()), _merged(windows.as_py() or (), length)
             edges = [0, *(x for m in merged for x in m), len(view)]
             parts = (view[a:b] for a, b in zip(edges[::2], edges[1::2]))
             kept.append(b"".join(str(p, "utf-8", "ignore").encode() if whole_characters else p for p in parts))
@@ -299,30 +305,14 @@ def _cut_out(length: int, whole_characters: bool, unit: int):
     return cut
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, max_group: int = 4096, whole_characters: bool = False, unit: int = 1) -> DataFrame:
-    """Cut every repeated passage of at least ``length`` symbols out of ``text``.
-
-    A symbol is a byte, or with a ``unit`` of 4 a 32-bit little-endian number in
-    a binary column.
-
-    Returns one row per input row with its columns (but those that have the
-    name of a new one) and
-
-    * ``kept`` binary: the UTF-8 bytes that remain, with ``whole_characters``
-      without the rest of a character that a cut went through;
-    * ``removed`` array<struct<start, end>>: the maximal removed runs, as byte
-      offsets in the original text, end exclusive.
+def _repeated_windows(texts: DataFrame, length: int, max_group: int = 4096, unit: int = 1) -> DataFrame:
+    """Where windows of ``length`` symbols begin that occur more than once among
+    ``texts`` (``text_a``, ``text_b``: a hash of the text; ``content`` binary).
 
-    A null text counts as empty. Texts shorter than ``length`` stay whole, as
-    do equal copies of them; of longer copies nothing is left, since each
-    repeats in the other. An empty table gives an empty result.
-    """
+    Returns ``text_a``, ``text_b`` and ``found``, an array of ranges from
+    ``first`` to before ``until``, for the texts that have any."""
     anchor = max(1, length * ANCHOR_EIGHTHS // 8)
-    rows = docs.select(as_struct(docs).alias("row"))
-    content = F.coalesce(F.col("row").getField(text).cast("binary"), F.lit(b""))
-    rows = rows.withColumns({"text_a": F.xxhash64(content), "text_b": F.xxhash64(F.lit(1), content)})
-
-    long = rows.where(F.length(content) >= length * unit).select("text_a", "text_b", content.alias("content"))
+    long = texts.where(F.length("content") >= length * unit)
     runs = materialize(long.mapInArrow(_find_runs(length, anchor, unit), RUNS), "runs")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
     anchors = anchors.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("varied"))
@@ -361,9 +351,31 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, max_g
     found = materialize(found, "repeated-windows")
     for table in (runs, passages, cut):
         discard(table)
+    return found
+
+
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, max_group: int = 4096, whole_characters: bool = False) -> DataFrame:
+    """Cut every repeated passage of at least ``length`` bytes out of ``text``.
+
+    Returns one row per input row with its columns (but those that have the
+    name of a new one) and
+
+    * ``kept`` binary: the UTF-8 bytes that remain, with ``whole_characters``
+      without the rest of a character that a cut went through;
+    * ``removed`` array<struct<start, end>>: the maximal removed runs, as byte
+      offsets in the original text, end exclusive.
+
+    A null text counts as empty. Texts shorter than ``length`` stay whole, as
+    do equal copies of them; of longer copies nothing is left, since each
+    repeats in the other. An empty table gives an empty result.
+    """
+    rows = docs.select(as_struct(docs).alias("row"))
+    content = F.coalesce(F.col("row").getField(text).cast("binary"), F.lit(b""))
+    rows = rows.withColumns({"text_a": F.xxhash64(content), "text_b": F.xxhash64(F.lit(1), content)})
+    found = _repeated_windows(rows.select("text_a", "text_b", content.alias("content")), length, max_group)
     # Only texts with something to remove go through Python.
     repeating = F.when(F.col("found").isNotNull(), content)
-    rows = rows.join(found, ["text_a", "text_b"], "left").withColumn("cut", _cut_out(length, whole_characters, unit)(repeating, "found"))
+    rows = rows.join(found, ["text_a", "text_b"], "left").withColumn("cut", _cut_out(length, whole_characters)(repeating, "found"))
     kept, removed = F.coalesce("cut.kept", content), F.coalesce("cut.removed", F.array().cast("array<struct<start: bigint, end: bigint>>"))
     return rows.select(*carried(docs, "kept", "removed"), kept.alias("kept"), removed.alias("removed"))
 
@@ -390,21 +402,39 @@ def _word_codes(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
-@F.arrow_udf(StringType())
-def _cut_words(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    """Cut spans of word codes out of the texts they come from."""
-    out = []
-    for value, spans in zip(texts, removed):
-        text = value.as_py()
-        if text is not None:
-            places = np.fromiter((x for m in WORD.finditer(text) for x in m.span()), np.int64).reshape(-1, 2)
-            parts, at = [], 0
-            for s in spans.as_py():
-                parts.append(text[at : places[s["start"] // WORD_BYTES, 0]])
-                at = places[s["end"] // WORD_BYTES - 1, 1]
-            text = "".join(parts) + text[at:]
-        out.append(text)
-    return pa.array(out, pa.string())
+def _cut_words(words: int):
+    """Cut the passages that repeated windows of ``words`` cover out of texts."""
+
+    @F.arrow_udf(StringType())
+    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+        out = []
+        for value, windows in zip(texts, found):
+            text = value.as_py()
+            if text is not None:
+                places = np.fromiter((x for m in WORD.finditer(text) for x in m.span()), np.int64).reshape(-1, 2)
+                parts, at = [], 0
+                for first, end in _merged(windows.as_py(), words):
+                    parts.append(text[at : places[first, 0]])
+                    at = places[end - 1, 1]
+                text = "".join(parts) + text[at:]
+            out.append(text)
+        return pa.array(out, pa.string())
+
+    return cut
+
+
+def _with_repeated_words(docs: DataFrame, text: str, words: int) -> DataFrame:
+    """The columns of ``docs`` as ``row``, and as ``found`` the ranges of words
+    at which repeated passages begin, null without any.
+
+    Only codes of the words go through the search. They are tied to their text
+    by its hash, so texts are neither stored nor moved along with them."""
+    content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    key = {"text_a": F.xxhash64(content), "text_b": F.xxhash64(F.lit(1), content)}
+    codes = materialize(docs.select(*(c.alias(k) for k, c in key.items()), _word_codes(content).alias("content")), "word-codes")
+    found = _repeated_windows(codes, words, unit=WORD_BYTES)
+    discard(codes)
+    return docs.select(as_struct(docs).alias("row"), *(c.alias(k) for k, c in key.items())).join(found, ["text_a", "text_b"], "left").select("row", "found")
 
 
 def repeated_word_passages(docs: DataFrame, text: str = "text", words: int = 51) -> DataFrame:
@@ -415,12 +445,12 @@ def repeated_word_passages(docs: DataFrame, text: str = "text", words: int = 51)
     spaces and marks between words do not count. Null and empty texts have none,
     and an empty table gives an empty result.
     """
-    rest = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_repeated_passages", text.lower())]
-    rows = materialize(docs.select(F.struct(*rest).alias("row"), _word_codes(F.col(text)).alias("codes")), "word-codes")
-    found = remove_repeats(rows, "codes", words, unit=WORD_BYTES)
-    counts = materialize(found.select("row.*", F.size("removed").cast("long").alias("n_repeated_passages")), "repeated-passages")
-    discard(rows)
-    return counts
+    rows = _with_repeated_words(docs, text, words)
+    begin = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-1).cast("long").alias("end"))
+    longer = lambda s, w: F.struct((s["n"] + (w["first"] > s["end"]).cast("long")).alias("n"), F.greatest(s["end"], w["until"] - 1 + words).alias("end"))
+    count = F.coalesce(F.aggregate(F.array_sort("found"), begin, longer, lambda s: s["n"]), F.lit(0).cast("long"))
+    rest = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in ("n_repeated_passages", text.lower())]
+    return rows.select(*rest, count.alias("n_repeated_passages"))
 
 
 def remove_repeated_words(docs: DataFrame, text: str = "text", words: int = 51) -> DataFrame:
@@ -429,8 +459,7 @@ def remove_repeated_words(docs: DataFrame, text: str = "text", words: int = 51)
 
     Passages are equal if their words are; spaces and marks between words do
     not count. Returns the columns of ``docs``; null texts stay null."""
-    rows = materialize(docs.select(as_struct(docs).alias("row"), _word_codes(F.col(text)).alias("codes")), "word-codes")
-    found = remove_repeats(rows, "codes", words, unit=WORD_BYTES)
-    repeating, content = F.size("removed") > 0, F.col("row").getField(text)
-    cut = F.when(repeating, _cut_words(F.when(repeating, content), "removed")).otherwise(content)
-    return found.select(*((cut if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns))
+    rows = _with_repeated_words(docs, text, words)
+    repeating, content = F.col("found").isNotNull(), F.col("row").getField(text)
+    cut = F.when(repeating, _cut_words(words)(F.when(repeating, content), "found")).otherwise(content)
+    return rows.select(*((cut if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns))
