@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import availability as av
-from fleetlens.operators import collection, configuration, jobs, plan_texts, recovery, scoping, sessions, statements, storage
+from fleetlens.operators import collection, configuration, impact, jobs, plan_texts, recovery, scoping, sessions, statements, storage
 from fleetlens.operators import workload as wl
 from fleetlens.sources.telemetry import Telemetry
 
@@ -124,6 +124,10 @@ def tablespace_growth_forecast(spark: SparkSession, root: str) -> DataFrame:
     return storage.tablespace_growth_forecast(_t(spark, root).storage_files)
 
 
+def storage_overcommit(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return storage.storage_overcommit(_t(spark, root).storage_files, as_of)
+
+
 # Availability -----------------------------------------------------------
 
 def instance_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -180,6 +184,16 @@ def recovery_readiness(spark: SparkSession, root: str, as_of: str = AS_OF) -> Da
     return recovery.recovery_readiness(t.instance_states, t.backup_jobs, t.flashback_log, t.archived_logs, as_of)
 
 
+def restore_windows(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return recovery.restore_windows(t.backup_jobs, t.archived_logs)
+
+
+def incident_timeline(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return impact.incident_timeline(t.instance_states, t.container_states, t.storage_files, t.backup_jobs, t.job_runs, t.sql_stat_deltas, t.snapshots)
+
+
 # Scheduler jobs ---------------------------------------------------------
 
 def failed_job_runs(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 3) -> DataFrame:
@@ -225,6 +239,16 @@ def plan_differences(spark: SparkSession, root: str) -> DataFrame:
     return plan_texts.plan_differences(t.sql_stat_deltas, t.cursor_plans, t.history_plans)
 
 
+def restart_impact(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return impact.restart_impact(t.instance_states, t.sql_stat_deltas, t.snapshots)
+
+
+def stale_statistics_impact(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    t = _t(spark, root)
+    return impact.stale_statistics_impact(t.job_runs, t.history_plans, t.sql_stat_deltas, as_of)
+
+
 def new_sql_statements(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 7) -> DataFrame:
     t = _t(spark, root)
     return statements.new_sql_statements(t.sql_stat_deltas, t.snapshots, as_of, days)
@@ -412,6 +436,12 @@ def capture_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
     return run(spark, root)
 
 
+def storage_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
+    from fleetlens.streaming.jobs import storage_refresh_stream as run
+
+    return run(spark, root)
+
+
 def job_failure_stream(spark: SparkSession, root: str) -> DataFrame:
     from fleetlens.streaming.jobs import job_failure_stream as run
 

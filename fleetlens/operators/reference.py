@@ -2,11 +2,13 @@
 
 Each ``sql/<report>.sql`` states what one report returns, written
 independently of the Spark plan, over views named after the telemetry
-tables. Tests run both and compare the results.
+tables. Tests run both and compare the results. A report that builds on
+another one names it in braces, in the place of a table.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -16,4 +18,5 @@ def reference_names() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    return (resources.files("fleetlens.operators") / "sql" / f"{name}.sql").read_text()
+    text = (resources.files("fleetlens.operators") / "sql" / f"{name}.sql").read_text()
+    return re.sub(r"\{(\w+)\}", lambda other: f"({reference_sql(other[1])})", text)

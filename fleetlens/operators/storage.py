@@ -278,3 +278,31 @@ def tablespace_full_alerts(files: DataFrame, as_of: str, threshold: float = 85.0
         "db", "captured_at", "con_id", "tablespace_name", "used_mb", "max_mb", "pct_max",
         "slope_mb_per_day", "days_to_full",
     )
+
+
+def tablespace_fill(files: DataFrame, alert_pct: float = 80.0) -> DataFrame:
+    """How full each tablespace is against its maximum, with an alert from
+    ``alert_pct`` percent."""
+    alert = F.coalesce(F.col("pct_max") >= alert_pct, F.lit(False))
+    return tablespace_usage(files).select("db", "captured_at", "con_id", "tablespace_name", "used_mb", "max_mb", "pct_max", alert.alias("is_alert"))
+
+
+def storage_overcommit(files: DataFrame, as_of: str, reserve: float = 0.1) -> DataFrame:
+    """Disk groups and file systems that would run full if the files on them
+    grew to their limits, in each database's newest capture up to ``as_of``.
+
+    Volume sizes are not collected. A volume is taken to be larger by
+    ``reserve`` than the most that the database ever had on it.
+    """
+    name, in_group = F.col("file_name"), F.coalesce(F.col("file_name").startswith("+"), F.lit(False))
+    volume = F.when(in_group, F.substring_index(F.substr(name, F.lit(2)), "/", 1)).otherwise(F.substring_index(name, "/", 2))
+    rows = files.where(F.col("captured_at") <= F.lit(as_of).cast("timestamp_ntz")).select(*FILE_KEY, "file_name", "bytes", "maxbytes", "autoextensible").distinct()
+    growth = F.when((F.col("autoextensible") == "YES") & (F.col("maxbytes") > F.col("bytes")), F.col("maxbytes") - F.col("bytes"))
+    volumes = rows.groupBy("db", "captured_at", F.when(in_group, "group").otherwise("mount").alias("kind"), volume.alias("volume")).agg(
+        F.count("*").alias("files"), F.sum("bytes").alias("used"), F.coalesce(F.sum(growth), F.lit(0)).alias("growth")
+    )
+    volumes = volumes.groupBy("db", "kind", "volume").agg(F.max("used").alias("peak"), F.max(F.struct("captured_at", "files", "used", "growth")).alias("last"))
+    newest = F.max("last.captured_at").over(Window.partitionBy("db"))
+    free_mb, growth_mb = (F.col("peak") * (1 + reserve) - F.col("last.used")) / MB, F.col("last.growth") / MB
+    volumes = volumes.withColumn("newest", newest).where("last.captured_at = newest")
+    return volumes.select("db", "kind", "volume", "last.files", free_mb.alias("free_mb"), growth_mb.alias("growth_mb"), (growth_mb > free_mb).alias("overcommitted"))
