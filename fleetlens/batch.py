@@ -418,6 +418,17 @@ def history_upsert(spark: SparkSession, root: str, store_dir: str | None = None)
     return store.current(spark)
 
 
+def workload_archive(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Load the statement deltas under ``root`` into the workload archive and
+    return its daily totals."""
+    from fleetlens.sources.archive import WorkloadArchive
+
+    t = _t(spark, root)
+    archive = WorkloadArchive(store_dir or _work_dir(spark, "workload_archive", root))
+    archive.load(t.sql_stat_deltas, t.snapshots)
+    return archive.read(spark)
+
+
 def archive_rate_stream(spark: SparkSession, root: str) -> DataFrame:
     from fleetlens.streaming.jobs import archive_rate_stream as run
 

@@ -25,6 +25,12 @@ def _preference(table: str) -> list[Column]:
     return order
 
 
+def content_id(rows: DataFrame) -> str:
+    """A name for a batch that only batches of the same rows share."""
+    content = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    return "-".join(str(v) for v in rows.agg(F.count("*"), content).first())
+
+
 class HistoryStore:
     def __init__(self, path: str, table: str):
         self.path = path
@@ -38,8 +44,7 @@ class HistoryStore:
         names = TABLES[self.table].fieldNames()
         rows = batch.select(*names).distinct()
         if batch_id is None:
-            content = F.sum(F.xxhash64(*names).cast("decimal(38,0)"))
-            batch_id = "-".join(str(v) for v in rows.agg(F.count("*"), content).first())
+            batch_id = content_id(rows)
         rows.write.mode("overwrite").parquet(
             os.path.join(self.path, f"batch_id={batch_id}")
         )
