@@ -13,7 +13,7 @@ from tests.conftest import data_root
 # Jobs that write or run streams are checked by their own tests.
 WRITERS = {"report_request_batch", "telemetry_ingest", "history_upsert", "archive_rate_stream",
            "standby_lag_stream", "capture_refresh_stream", "job_failure_stream", "logon_rate_stream",
-           "blocking_chain_roots"}
+           "storage_refresh_stream", "workload_archive", "blocking_chain_roots"}
 REPORTS = sorted(n for n, f in inspect.getmembers(batch, inspect.isfunction)
                  if f.__module__ == "fleetlens.batch" and not n.startswith("_") and n not in WRITERS)
 
