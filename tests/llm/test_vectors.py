@@ -43,6 +43,21 @@ def test_search_finds_the_best(spark, monkeypatch):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_search_in_large_integers(spark):
+    """Scores that double precision would round, and some beyond 64 bits."""
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-(2**28), 2**28, (60, 16)).tolist()
+    vectors += [[x + (i == 0) for i, x in enumerate(vectors[3])], [2**62] * 16, [-(2**63)] * 16]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<long>")
+    want = []
+    for q in range(0, len(vectors), 3):
+        scores = {i: sum(a * b for a, b in zip(v, vectors[q])) for i, v in enumerate(vectors) if i != q}
+        scores = {i: max(1 - 2**63, min(2**63 - 1, s)) for i, s in scores.items()}
+        want += [(q, r + 1, i, scores[i]) for r, i in enumerate(sorted(scores, key=lambda i: (-scores[i], i))[:5])]
+    got = vector_search.largest_inner_products(rows, F.col("vec_id") % 3 == 0, 5).collect()
+    assert sorted(map(tuple, got)) == want
+
+
 def test_search_in_small_tables(spark):
     assert vector_search.largest_inner_products(table(spark, []), F.lit(True), 5).collect() == []
     got = vector_search.largest_inner_products(table(spark, [[1, 2], [3, 4], [1]]), F.lit(True), 5).collect()
