@@ -17,7 +17,8 @@ def item_changes(items: DataFrame, scope: Sequence[str], item: Sequence[str]) ->
     captures are counted per ``scope``. An item listed twice in a capture counts
     once, with its lowest value. Each item is compared with its own previous and
     next appearance: where these are not the neighbouring captures, it was added
-    or removed. So the rows of a capture never meet in one task.
+    or removed. So the rows of a capture never meet in one task, and captures are
+    merged with their items instead of broadcast.
     """
     captures = items.select(*scope, "captured_at").distinct()
     by_time = Window.partitionBy(*scope).orderBy("captured_at")
@@ -28,7 +29,7 @@ def item_changes(items: DataFrame, scope: Sequence[str], item: Sequence[str]) ->
         F.lag("captured_at").over(own).alias("seen_before"),
         F.lag("value").over(own).alias("value_before"),
         F.lead("captured_at").over(own).alias("seen_after"),
-    ).join(captures, [*scope, "captured_at"])
+    ).join(captures.hint("merge"), [*scope, "captured_at"])
 
     def change(kind: str, at: Column | str, since: Column | str, old: Column, new: Column) -> Column:
         at, since = (F.col(c) if isinstance(c, str) else c for c in (at, since))

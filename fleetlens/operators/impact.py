@@ -66,9 +66,10 @@ def stale_statistics_impact(runs: DataFrame, plans: DataFrame, deltas: DataFrame
 
 def first_plan_uses(deltas: DataFrame, snapshots: DataFrame) -> DataFrame:
     """When each plan of a statement first ran (``first_use``), and when the
-    statement did (``statement_use``)."""
+    statement did (``statement_use``). Snapshots are merged, not broadcast: a
+    fleet has many more than fit in memory."""
     ran = deltas.where("executions_delta > 0").select(*SNAPSHOT, "sql_id", "plan_hash_value").distinct()
-    uses = ran.join(snapshots.select(*SNAPSHOT, "end_interval_time"), SNAPSHOT).groupBy("db", "dbid", "sql_id", "plan_hash_value").agg(F.min("end_interval_time").alias("first_use"))
+    uses = ran.join(snapshots.select(*SNAPSHOT, "end_interval_time").hint("merge"), SNAPSHOT).groupBy("db", "dbid", "sql_id", "plan_hash_value").agg(F.min("end_interval_time").alias("first_use"))
     return uses.withColumn("statement_use", F.min("first_use").over(Window.partitionBy("db", "dbid", "sql_id")))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from fleetlens.operators.impact import restart_impact
+from fleetlens.operators.impact import incident_timeline, restart_impact
 from fleetlens.operators.recovery import restore_windows
 from fleetlens.sources.archive import WorkloadArchive
 from tests.tables import make, ts
@@ -54,3 +54,10 @@ def test_archive_is_the_same_in_any_order_and_rewrites_touched_days_only(spark,
     before = sorted(os.listdir(day))
     WorkloadArchive(os.path.join(scratch_dir, "a")).load(*batches[2])
     assert sorted(os.listdir(day)) == before
+
+
+def test_incident_timeline_broadcasts_no_history(spark):
+    tables = ("instance_states", "container_states", "storage_files", "backup_jobs", "job_runs", "sql_stat_deltas", "snapshots")
+    timeline = incident_timeline(*(make(spark, t, [dict(db="D")]) for t in tables))
+    plan = spark._jvm.PythonSQLUtils.explainString(timeline._jdf.queryExecution(), "simple")
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
