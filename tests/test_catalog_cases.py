@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import availability as av
 from fleetlens.operators import catalog, statements, storage
-from tests.tables import make
+from tests.tables import make, ts
 
 
 def test_filesystem_alert_edges(spark):
@@ -132,3 +132,13 @@ def test_plan_regressions_with_large_sums(spark):
         for s in (1, 2)
     ])).collect()
     assert [(r.best_plan, r.latest_plan, float(r.ratio)) for r in rows] == [(1, 2, 2.0)]
+
+
+def test_invalid_objects_are_told_apart_by_hashing(spark):
+    rows = [("D", ts("2024-03-05 00:00:00"), 3, "APP", f"O{i // 2}", "VIEW", "VALID" if i > 5 else "INVALID", i) for i in range(8)]
+    columns = "db string, captured_at timestamp_ntz, con_id long, owner string, object_name string, object_type string, status string, object_id long"
+    objects = spark.createDataFrame(rows, columns)
+    invalid = catalog.invalid_objects(objects)
+    assert sorted((r.object_name, r.status) for r in invalid.collect()) == [(f"O{i}", "INVALID") for i in range(3)]
+    assert sorted((r.is_total, r.invalid) for r in catalog.invalid_object_counts(objects).collect()) == [(False, 3), (True, 3)]
+    assert "Sort" not in spark._jvm.PythonSQLUtils.explainString(invalid._jdf.queryExecution(), "simple")
