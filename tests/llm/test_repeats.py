@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -92,3 +95,25 @@ def test_passages_of_short_words(spark, documents):
     rows = corpus_pipeline.cut_repeated_passages(spark, documents(texts), "").orderBy("doc_id").collect()
     assert [r.text for r in rows] == [f"{own[0]} é . {own[1]}", f"{own[2]} , {own[3]}", *texts[2:]]
     assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in rows)
+
+
+@pytest.mark.parametrize("unit", [1, 4])
+def test_sorts_little_more_than_the_places_of_windows(monkeypatch, unit):
+    """Both passages have ten windows, of which the last four are equal."""
+    sizes, sort = [], repeats.suffix_array
+    monkeypatch.setattr(repeats, "suffix_array", lambda s: sizes.append(len(s)) or sort(s))
+    rng = np.random.default_rng(1)
+    same = rng.integers(97, 123, 403).astype("<u4" if unit == 4 else np.uint8)
+    passages = [np.concatenate([np.full(6, c, same.dtype), same]).tobytes() for c in (65, 66)]
+    kinds = {"anchor": pa.int64(), "whole": pa.int64(), "lead": pa.int32(), "windows": pa.int32(), "passage": pa.binary()}
+    rows = zip((7, 1, 80, 10, passages[0]), (7, 2, 80, 10, passages[1]))
+    batch = pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(rows, kinds.values())], names=list(kinds))
+    found = [r for b in repeats._sort_passages(400, 250, unit)(iter([batch])) for r in b.to_pylist()]
+    assert [(r["whole"], r["first"], r["until"]) for r in found] == [(1, 6, 10), (2, 6, 10)]
+    assert sum(sizes) < 2 * (10 + 150 * unit // 8 + 4)
+
+
+def test_codes_are_those_of_words():
+    texts = ["a.b,c -- 'x_' d\x1ce f\u2003g\x85h \u200bq... (e\u0301\u00e9)t -", "", None, "--", "\u00a0a", "don't stop. stop"]
+    words = [repeats.WORD.findall(t or "") for t in texts]
+    assert repeats._word_codes.func(pa.array(texts)).to_pylist() == [np.array([zlib.crc32(w.encode()) for w in t], "<u4").tobytes() for t in words]
