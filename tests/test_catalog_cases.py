@@ -142,3 +142,16 @@ def test_invalid_objects_are_told_apart_by_hashing(spark):
     assert sorted((r.object_name, r.status) for r in invalid.collect()) == [(f"O{i}", "INVALID") for i in range(3)]
     assert sorted((r.is_total, r.invalid) for r in catalog.invalid_object_counts(objects).collect()) == [(False, 3), (True, 3)]
     assert "Sort" not in spark._jvm.PythonSQLUtils.explainString(invalid._jdf.queryExecution(), "simple")
+
+
+def test_table_names_are_looked_up_before_rows_repeat(spark):
+    tables = spark.createDataFrame([("APP", "ORDERS", 5), ("APP", "orders", 6), ("APP", None, 7)], "owner string, table_name string, num_rows long")
+    stats = tables.select("*", F.explode(F.array(F.lit(1), F.lit(2))).alias("con_id")).select(
+        "*", (F.col("con_id") * 10).alias("sample_size"), F.lit("D").alias("db"),
+        *(F.lit(None).cast("string").alias(c) for c in ("captured_at", "partition_name", "partition_position", "object_type",
+                                                        "last_analyzed", "global_stats", "stale_stats")))
+    names = spark.createDataFrame([("ORDERS",), ("ORDERS",), (None,), ("OTHER",)], "table_name string")
+    found = catalog.table_statistics(stats, names)
+    assert sorted((r.table_name, r.con_id, r.sample_size) for r in found.collect()) == [("ORDERS", 1, 10), ("ORDERS", 2, 20)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftSemi") > plan.index("Generate")
