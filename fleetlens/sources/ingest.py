@@ -10,15 +10,20 @@ values as text, or the file's own typed columns for Parquet), then:
 * exact repeats among the good rows are kept once;
 * good rows are written to ``<store>/<table>`` partitioned by database, day
   (capture or event date) and batch, so reports prune by database and date.
-  Writing uses dynamic partition overwrite, so ingesting the same batch
-  again rewrites the same partitions and adds nothing.
+  Ingesting the same batch again rewrites the same partitions and adds
+  nothing.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import uuid
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -69,14 +74,13 @@ def validate(raw: DataFrame, table: str) -> DataFrame:
     cols, fails = [], []
     for f in schema.fields:
         text = F.col(f.name)
+        failed = F.lit(False)
         if isinstance(f.dataType, StringType):
             value = _blank_to_null(text)
-            failed = F.lit(False)
+        elif has_typed and typed_source[f.name].dataType == f.dataType:
+            value = F.col(f"_typed.{f.name}")
         else:
-            if has_typed and typed_source[f.name].dataType == f.dataType:
-                value = F.col(f"_typed.{f.name}")
-            else:
-                value = _blank_to_null(text).try_cast(f.dataType)
+            value = _blank_to_null(text).try_cast(f.dataType)
             failed = _blank_to_null(text).isNotNull() & value.isNull()
         cols.append(value.alias(f.name))
         fails.append(F.when(failed, F.lit(f"unparsable {f.name}")))
@@ -106,6 +110,67 @@ def _with_day(spark: SparkSession, good: DataFrame, table: str, batch_dir: str,
     return good.join(snapshots.groupBy(*key).agg(F.min(F.to_date(PARTITION_TIME["snapshots"])).alias("day")), key, "left")
 
 
+#: Rows that a store file keeps together, and a task in memory.
+ROW_GROUP = 1 << 17
+
+
+def _day_writer(store: str, batch_id: str) -> Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Function that writes the rows of one database and day to their file
+    under the local folder ``store``. A file appears whole or not at all."""
+
+    def folder_of(name: str, value: object) -> str:
+        """Folder of a partition value, named as Spark names it."""
+        text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+        return f"{name}=" + re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", text)
+
+    def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import parquet
+
+        db, day = (k.as_py() for k in key)
+        folder = os.path.join(store, folder_of("db", db), folder_of("day", day), folder_of("batch_id", batch_id))
+        os.makedirs(folder, exist_ok=True)
+        unfinished = os.path.join(folder, f"_{uuid.uuid4().hex}")
+        writer, some, n = None, [], 0
+        try:
+            for batch in batches:
+                some.append(batch.drop_columns(["db", "day"]))
+                n += len(batch)
+                writer = writer or parquet.ParquetWriter(unfinished, some[0].schema, store_schema=False)
+                if sum(map(len, some)) >= ROW_GROUP:
+                    writer.write_table(pa.Table.from_batches(some))
+                    some = []
+            if some:
+                writer.write_table(pa.Table.from_batches(some))
+            writer.close()
+            os.replace(unfinished, os.path.join(folder, "part-0.parquet"))
+        except BaseException:
+            if os.path.exists(unfinished):
+                os.remove(unfinished)
+            raise
+        yield pa.record_batch({"n": pa.array([n], pa.int64())})
+
+    return write
+
+
+def _write_days(rows: DataFrame, store: str, batch_id: str) -> None:
+    """Write rows to a store, one folder per database, day and batch.
+
+    On a local or mounted folder (``file:``) tasks write the files themselves:
+    Hadoop would start several processes per file there to set permissions,
+    and move the files into place one by one. Other file systems, and stores
+    that Spark's own writer began, are left to that writer.
+    """
+    url = urlsplit(store)
+    local = unquote(url.path)
+    if url.scheme == "file" and not os.path.exists(os.path.join(local, "_SUCCESS")):
+        rows.groupBy("db", "day").applyInArrow(_day_writer(local, batch_id), "n long").agg(F.sum("n")).collect()
+        return
+    (rows.withColumn("batch_id", F.lit(batch_id))
+         .hint("rebalance", "db", "day")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("db", "day", "batch_id").parquet(store))
+
+
 def ingest_table(
     spark: SparkSession, batch_dir: str, store_dir: str, table: str, batch_id: str, fmt: str = "parquet"
 ) -> dict[str, int]:
@@ -113,9 +178,7 @@ def ingest_table(
 
     The figures are gathered with ``observe`` while the store is written, so
     the batch is validated in the pass that writes it; the quarantine is
-    written only when bad rows were seen. Writes are
-    rebalanced on database and day: adaptive execution merges small
-    partitions and splits a hot database-day across tasks.
+    written only when bad rows were seen.
     """
     checked = validate(_raw(spark, batch_dir, table, fmt), table)
     names = [f.name for f in TABLES[table].fields]
@@ -133,10 +196,7 @@ def ingest_table(
     )
     store = os.path.join(store_dir, table)
     quarantine = os.path.join(store_dir, "_quarantine", table)
-    (_with_day(spark, good, table, batch_dir, fmt).withColumn("batch_id", F.lit(batch_id))
-         .hint("rebalance", "db", "day")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("db", "day", "batch_id").parquet(store))
+    _write_days(_with_day(spark, good, table, batch_dir, fmt), store, batch_id)
     n_read, n_bad, n_kept = seen.get["n"], seen.get["bad"], kept.get["n"]
     if n_bad:
         (bad.withColumn("batch_id", F.lit(batch_id))

@@ -87,6 +87,25 @@ def test_ingest_columns_of_some_files(spark, scratch_dir):
     assert sorted((r.snap_id, str(r.day), r.buffer_gets_delta or 0) for r in kept) == [(1, "2024-03-05", 0), (2, "None", 0), (3, "2024-03-05", 8)]
 
 
+def test_ingest_to_local_folder_writes_one_file_a_day(spark, scratch_dir):
+    """Names with special characters and rows without a day are kept, and a
+    second run of the batch replaces its files."""
+    batch, store = os.path.join(scratch_dir, "b"), os.path.join(scratch_dir, "store")
+    delta = dict(dbid=1, inst_id=1, con_id=3, sql_id="q", plan_hash_value=1)
+    dbs = ["D", "a/b=c: 100% {é}"]
+    make(spark, "sql_stat_deltas", [dict(delta, db=d, snap_id=s) for d in dbs for s in (1, 2, 2, 3)]).write.parquet(os.path.join(batch, "sql_stat_deltas"))
+    snapshot = dict(dbid=1, inst_id=1, begin_interval_time="2024-03-05 23:00:00", end_interval_time="2024-03-06 00:00:00")
+    make(spark, "snapshots", [dict(snapshot, db=d, snap_id=s) for d in dbs for s in (1, 2)]).write.parquet(os.path.join(batch, "snapshots"))
+    for _ in range(2):
+        figures = telemetry_ingest(spark, batch, f"file:{store}", "x:1", tables=["sql_stat_deltas"]).collect()
+        assert [tuple(r) for r in figures] == [("sql_stat_deltas", 8, 0, 2, 6)]
+        kept = spark.read.parquet(os.path.join(store, "sql_stat_deltas"))
+        assert {f.name: f.dataType for f in kept.schema if f.name in TABLES["sql_stat_deltas"].names} == {f.name: f.dataType for f in TABLES["sql_stat_deltas"]}
+        rows = sorted((r.db, r.snap_id, str(r.day), r.batch_id) for r in kept.collect())
+        assert rows == sorted((d, s, day, "x:1") for d in dbs for s, day in ((1, "2024-03-05"), (2, "2024-03-05"), (3, "None")))
+        assert [files for _, _, files in os.walk(store) if files] == [["part-0.parquet"]] * 4
+
+
 def test_ingest_given_tables(spark, scratch_dir):
     root = os.path.join(data_root(), "odd")
     figures = {r.table_name: r for r in telemetry_ingest(spark, root, scratch_dir, "odd").collect()}
