@@ -53,6 +53,42 @@ def test_word_by_word_gives_the_same_ids(path, monkeypatch):
         assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts[i : i + 50]]
 
 
+def test_accents_that_join_the_mark_behind_them(path):
+    """In lower case, the dotted capital i ends with an accent of its own."""
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["İ.", "Aİ, a", "é. É.", "ΑΣ."]
+    got = [np.frombuffer(x, "<u4").tolist() for x in packing.WordEncoder(path).encode(texts)]
+    assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_words_are_encoded_once(path, monkeypatch):
+    """A word is known from earlier texts, whatever its case and the mark
+    behind it, and texts of one call share the search for new ones."""
+    encoder, asked = packing.WordEncoder(path), []
+    encode_new = encoder._encode_new
+    monkeypatch.setattr(encoder, "_encode_new", lambda words: asked.append(words) or encode_new(words))
+    encoder.encode(["One two, two.", "two\nthree"])
+    encoder.encode(["THREE, one. Four"])
+    assert [sorted(words) for words in asked] == [["", ",", ".", "one", "three", "two"], ["four"]]
+
+
+def test_long_words_are_not_kept(path, monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 1000)
+    encoder = packing.WordEncoder(path)
+    assert encoder.encode([]) == [] and encoder.encode(["", ""]) == [b"", b""]
+    for text in ("ab" * 5000, "a b", "字" * 400):
+        encoder.encode([text])
+        assert encoder.parts.nbytes + encoder.ids.nbytes <= 1000
+
+
+def test_parts_of_a_batch_lose_no_text(documents, path, monkeypatch):
+    texts = ["one two", None, "three " * 50, "", "four", "five " * 7, None]
+    whole = packing.token_pieces(documents(texts), path).orderBy("doc_id").collect()
+    monkeypatch.setattr(packing, "PART", 16)
+    assert packing.token_pieces(documents(texts), path).orderBy("doc_id").collect() == whole
+    assert [r.length for r in whole] == [3, 1, 51, 1, 2, 8, 1]
+
+
 def test_documents(spark, documents, path):
     texts = [None, "", "one two", "one two", "word " * 5000, *(f"{i} " * (i % 97) for i in range(300))]
     docs = documents(texts).selectExpr("doc_id", "text", "9 as place", "8 as `group`", "7 as offset", "6 as tokens")
